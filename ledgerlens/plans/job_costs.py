@@ -10,7 +10,7 @@ over raw jobs.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.config import DEFAULT_CONFIG, ReportConfig
@@ -25,8 +25,8 @@ from ledgerlens.functions import (
     sum_exact,
 )
 from ledgerlens.operators.jobs import query_jobs
-from ledgerlens.session import prepare
-from ledgerlens.sources.tables import read_jobs, scoped_jobs
+from ledgerlens.plans.runners import over_job_log
+from ledgerlens.sources.tables import scoped_jobs
 
 
 
@@ -318,29 +318,19 @@ def bytes_billed_by_table(jobs: DataFrame, config: ReportConfig = DEFAULT_CONFIG
     )
 
 
-def _runner(plan):
-    def run(spark: SparkSession, export_dir: str, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-        prepare(spark)
-        return plan(read_jobs(spark, export_dir), config)
-
-    run.__name__ = f"run_{plan.__name__}"
-    run.__doc__ = "Reads the job log of an export folder, then: " + plan.__doc__.splitlines()[0]
-    return run
-
-
-run_cost_by_user_day = _runner(cost_by_user_day)
-run_cost_by_project_day = _runner(cost_by_project_day)
-run_cost_by_project_month = _runner(cost_by_project_month)
-run_cost_by_label = _runner(cost_by_label)
-run_unlabelled_cost_share = _runner(unlabelled_cost_share)
-run_cost_by_query_hash = _runner(cost_by_query_hash)
-run_project_cost_share = _runner(project_cost_share)
-run_user_cost_rank = _runner(user_cost_rank)
-run_costliest_job_per_user_day = _runner(costliest_job_per_user_day)
-run_daily_cost_running_total = _runner(daily_cost_running_total)
-run_cost_spike_days = _runner(cost_spike_days)
-run_project_cost_month_over_month = _runner(project_cost_month_over_month)
-run_service_account_cost_share = _runner(service_account_cost_share)
-run_statement_type_mix = _runner(statement_type_mix)
-run_top_queries = _runner(top_queries)
-run_bytes_billed_by_table = _runner(bytes_billed_by_table)
+run_cost_by_user_day = over_job_log(cost_by_user_day)
+run_cost_by_project_day = over_job_log(cost_by_project_day)
+run_cost_by_project_month = over_job_log(cost_by_project_month)
+run_cost_by_label = over_job_log(cost_by_label)
+run_unlabelled_cost_share = over_job_log(unlabelled_cost_share)
+run_cost_by_query_hash = over_job_log(cost_by_query_hash)
+run_project_cost_share = over_job_log(project_cost_share)
+run_user_cost_rank = over_job_log(user_cost_rank)
+run_costliest_job_per_user_day = over_job_log(costliest_job_per_user_day)
+run_daily_cost_running_total = over_job_log(daily_cost_running_total)
+run_cost_spike_days = over_job_log(cost_spike_days)
+run_project_cost_month_over_month = over_job_log(project_cost_month_over_month)
+run_service_account_cost_share = over_job_log(service_account_cost_share)
+run_statement_type_mix = over_job_log(statement_type_mix)
+run_top_queries = over_job_log(top_queries)
+run_bytes_billed_by_table = over_job_log(bytes_billed_by_table)
