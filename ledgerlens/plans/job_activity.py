@@ -167,7 +167,8 @@ def slow_queries(jobs: DataFrame, config: ReportConfig = DEFAULT_CONFIG, k: int
         "creation_date": creation_date(F.col("creation_time")),
         "duration_seconds": seconds_between(F.col("start_time"), F.col("end_time")),
     }).where(F.col("duration_seconds").isNotNull())
-    order = [F.col("duration_seconds").desc(), F.col("job_id").asc(), F.col("project_id").asc()]
+    order = [F.col("duration_seconds").desc(), F.col("job_id").asc(), F.col("project_id").asc(),
+             F.col("user_email").asc_nulls_last(), F.col("total_bytes_billed").asc_nulls_last()]
     ranked = top_k_per_group(
         timed.select("creation_date", "job_id", "project_id", "user_email", "duration_seconds",
                      "total_bytes_billed"),

@@ -12,7 +12,8 @@ t AS (
   FROM d WHERE start_time IS NOT NULL AND end_time IS NOT NULL
 ),
 r AS (
-  SELECT *, row_number() OVER (PARTITION BY creation_date ORDER BY duration_seconds DESC, job_id, project_id) AS rank
+  SELECT *, row_number() OVER (PARTITION BY creation_date ORDER BY duration_seconds DESC, job_id, project_id,
+                                    user_email ASC NULLS LAST, total_bytes_billed ASC NULLS LAST) AS rank
   FROM t
 )
 SELECT creation_date, rank, job_id, project_id, user_email, duration_seconds, total_bytes_billed
