@@ -54,3 +54,18 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
     in_group = Window.partitionBy(*group).orderBy(*order)
     ranked = survivors.withColumn(rank_name, F.row_number().over(in_group).cast("bigint"))
     return ranked.where(F.col(rank_name) <= k).drop("_salt", "_r")
+
+
+def with_grand_total(df: DataFrame, value: str, total_name: str) -> DataFrame:
+    """Adds the sum of ``value`` over all rows as column ``total_name``.
+
+    The total is a global aggregate (partial sums per partition, then one
+    row), joined to every row on a constant key with that one-row side
+    broadcast: its size is exactly one row whatever the input size.
+    """
+    total = df.agg(F.sum(value).alias(total_name)).withColumn("_grand_total_key", F.lit(1))
+    return (
+        df.withColumn("_grand_total_key", F.lit(1))
+        .join(F.broadcast(total), "_grand_total_key")
+        .drop("_grand_total_key")
+    )

@@ -25,6 +25,7 @@ from ledgerlens.functions import (
     sum_exact,
 )
 from ledgerlens.operators.jobs import query_jobs
+from ledgerlens.operators.rows import with_grand_total
 from ledgerlens.plans.runners import over_job_log
 from ledgerlens.sources.tables import scoped_jobs
 
@@ -126,28 +127,15 @@ def cost_by_query_hash(jobs: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -
     )
 
 
-def _with_share_of_total(per_key: DataFrame, value: str, share: str) -> DataFrame:
-    """Adds ``value`` divided by its total over all rows (NULL if the total is 0).
-
-    The total is a global aggregate, exactly one row, joined to every row.
-    """
-    total = per_key.agg(F.sum(value).alias("_total")).withColumn("_one", F.lit(1))
-    joined = per_key.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
-    return joined.withColumn(
-        share,
-        F.when(F.col("_total") != 0, F.col(value).cast("double") / F.col("_total").cast("double")),
-    ).drop("_one", "_total")
-
-
 def project_cost_share(jobs: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Each project's share of the organization's query cost over the whole log."""
     per_project = scoped_queries(jobs, config).groupBy("project_id").agg(
         F.coalesce(sum_exact(billed()), F.lit(0)).alias("_bytes")
     )
-    shared = _with_share_of_total(per_project, "_bytes", "_share")
+    shared = with_grand_total(per_project, "_bytes", "_total")
+    share = F.when(F.col("_total") != 0, F.col("_bytes").cast("double") / F.col("_total").cast("double"))
     return shared.select(
-        "project_id", dollars(F.col("_bytes"), config).alias("est_cost_usd"),
-        F.col("_share").cast("double").alias("cost_share"),
+        "project_id", dollars(F.col("_bytes"), config).alias("est_cost_usd"), share.alias("cost_share"),
     )
 
 
