@@ -11,7 +11,7 @@ merging session windows, which pre-merge sessions before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.config import DEFAULT_CONFIG, ReportConfig
@@ -26,9 +26,9 @@ from ledgerlens.functions import (
     whole_hours_until,
 )
 from ledgerlens.operators.jobs import query_jobs
-from ledgerlens.operators.rows import distinct_rows, top_k_per_group
+from ledgerlens.operators.rows import ROW_FINGERPRINT, distinct_rows, row_fingerprint, top_k_per_group
 from ledgerlens.plans.runners import over_job_log
-from ledgerlens.sources.tables import scoped_jobs
+from ledgerlens.sources.tables import in_scope, scoped_jobs
 
 
 def _dated(jobs: DataFrame, config: ReportConfig) -> DataFrame:
@@ -293,3 +293,110 @@ run_query_recurrence = over_job_log(query_recurrence)
 run_repeated_uncached_queries = over_job_log(repeated_uncached_queries)
 run_label_key_inventory = over_job_log(label_key_inventory)
 run_user_sessions = over_job_log(user_sessions)
+
+
+def hourly_job_concurrency(jobs: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Peak and mean number of jobs running at once per project and UTC hour.
+
+    A job runs over [start_time, end_time).  Each job is cut into its hour
+    segments; per hour, the running microseconds give the mean, and a sweep
+    over the segment starts (+1) and ends (-1), ends first at equal times,
+    gives the peak.  The sweep is a window over one project-hour, so its
+    size is bounded by the jobs of one hour, never by the whole log.
+    """
+    rows = scoped_jobs(jobs, config)
+    runs = distinct_rows(rows, ["project_id", "start_time", "end_time"]).where(
+        F.col("start_time").isNotNull() & F.col("end_time").isNotNull() & (F.col("end_time") >= F.col("start_time"))
+    )
+    one_hour = F.expr("INTERVAL 1 HOUR")
+    hours = F.sequence(
+        F.date_trunc("hour", F.col("start_time")),
+        F.date_trunc("hour", F.col("end_time") - F.expr("INTERVAL 1 MICROSECOND")),
+        one_hour,
+    )
+    segments = runs.where(F.col("end_time") > F.col("start_time")).select(
+        "project_id", "start_time", "end_time", F.explode(hours).alias("hour")
+    ).select(
+        "project_id",
+        "hour",
+        F.greatest(F.col("start_time"), F.col("hour")).alias("seg_start"),
+        F.least(F.col("end_time"), F.col("hour") + one_hour).alias("seg_end"),
+        (F.col("end_time") < F.col("hour") + one_hour).alias("ends_inside"),
+    )
+    running = segments.groupBy("project_id", "hour").agg(
+        (F.sum(F.unix_micros("seg_end") - F.unix_micros("seg_start")) / F.lit(3.6e9)).alias("avg_running")
+    )
+    events = segments.select(
+        "project_id", "hour",
+        F.explode(F.when(
+            F.col("ends_inside"),
+            F.array(F.struct(F.col("seg_start").alias("t"), F.lit(1).alias("delta")),
+                    F.struct(F.col("seg_end").alias("t"), F.lit(-1).alias("delta"))),
+        ).otherwise(F.array(F.struct(F.col("seg_start").alias("t"), F.lit(1).alias("delta"))))).alias("e"),
+    ).select("project_id", "hour", "e.t", "e.delta")
+    sweep = Window.partitionBy("project_id", "hour").orderBy("t", "delta").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    peaks = events.select("project_id", "hour", F.sum("delta").over(sweep).alias("running")).groupBy(
+        "project_id", "hour"
+    ).agg(F.max("running").cast("bigint").alias("peak_running"))
+    started = runs.groupBy("project_id", F.date_trunc("hour", F.col("start_time")).alias("hour")).agg(
+        F.count(F.lit(1)).alias("jobs_started")
+    )
+    return peaks.join(running, ["project_id", "hour"]).join(started, ["project_id", "hour"], "left").select(
+        "project_id", "hour", "peak_running", "avg_running",
+        F.coalesce(F.col("jobs_started"), F.lit(0)).cast("bigint").alias("jobs_started"),
+    )
+
+
+run_hourly_job_concurrency = over_job_log(hourly_job_concurrency)
+
+
+def job_log_quality_report(jobs: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Daily counts of each data problem in the exported job log.
+
+    Covers every row of the region, broken creation times included.
+    ``exact_repeats`` is rows minus distinct rows; ``superseded`` counts
+    distinct unfinished rows of jobs that also have a finished row;
+    ``late_rows`` counts rows that finished on a later UTC day than they were
+    created, so they reach a day's data after that day has closed.
+    """
+    rows = in_scope(jobs, config, "project_id")
+    floor = ts_literal(config.history_floor)
+    flagged = rows.select(
+        creation_date(F.col("creation_time")).alias("creation_date"),
+        row_fingerprint(rows).alias(ROW_FINGERPRINT),
+        "project_id",
+        "job_id",
+        (F.col("state") != "DONE").alias("unfinished"),
+        (F.col("creation_time") < floor).alias("epoch"),
+        F.col("user_email").isNull().alias("null_user"),
+        ((F.col("job_type") == "QUERY") & F.col("query_info.query_hashes.normalized_literals").isNull())
+        .alias("null_hash_query"),
+        (F.to_date(F.col("end_time")) > F.to_date(F.col("creation_time"))).alias("late"),
+    )
+    per_day = flagged.groupBy("creation_date").agg(
+        F.count(F.lit(1)).alias("rows"),
+        (F.count(F.lit(1)) - F.count_distinct(ROW_FINGERPRINT)).alias("exact_repeats"),
+        F.count_if(F.col("epoch")).alias("epoch_rows"),
+        F.count_if(F.col("null_user")).alias("null_user"),
+        F.count_if(F.col("unfinished")).alias("unfinished"),
+        F.count_if(F.col("null_hash_query")).alias("null_hash_queries"),
+        F.count_if(F.col("late")).alias("late_rows"),
+    )
+    finished_jobs = rows.where(F.col("state") == "DONE").select("project_id", "job_id").distinct()
+    superseded = (
+        flagged.where(F.col("unfinished"))
+        .dropDuplicates([ROW_FINGERPRINT])
+        .join(finished_jobs, ["project_id", "job_id"], "left_semi")
+        .groupBy("creation_date")
+        .agg(F.count(F.lit(1)).alias("superseded"))
+    )
+    return per_day.join(superseded, "creation_date", "left").select(
+        "creation_date", "rows", "exact_repeats", "epoch_rows", "null_user", "unfinished",
+        F.coalesce(F.col("superseded"), F.lit(0)).cast("bigint").alias("superseded"),
+        "null_hash_queries", "late_rows",
+    )
+
+
+run_job_log_quality_report = over_job_log(job_log_quality_report)
