@@ -147,8 +147,8 @@ def upsert_recommendations(exports: DataFrame, table: str, versions: str) -> Dat
         current = spark.table(table).select(*RECOMMENDATION_COLUMNS)
         both = current.unionByName(incoming)
         rank = F.array_position(F.array(*[F.lit(s) for s in RECOMMENDATION_STATE_ORDER]), F.col("state"))
-        choice = F.struct(F.col("last_updated_time"), rank.alias("r"),
-                          *[F.col(c) for c in RECOMMENDATION_COLUMNS if c != "recommendation_id"])
+        rest = [c for c in RECOMMENDATION_COLUMNS if c not in ("recommendation_id", "last_updated_time")]
+        choice = F.struct(F.col("last_updated_time"), rank.alias("r"), *[F.col(c) for c in rest])
         merged = both.groupBy("recommendation_id").agg(F.max(choice).alias("c")).select(
             "recommendation_id", *[F.col(f"c.{c}").alias(c) for c in RECOMMENDATION_COLUMNS[1:]]
         )
