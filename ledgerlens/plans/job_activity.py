@@ -260,17 +260,15 @@ def label_key_inventory(jobs: DataFrame, config: ReportConfig = DEFAULT_CONFIG)
     )
 
 
-def user_sessions(jobs: DataFrame, config: ReportConfig = DEFAULT_CONFIG, gap_minutes: int = 30) -> DataFrame:
-    """Bursts of a user's jobs separated by more than ``gap_minutes`` idle.
+def sessions_of(rows: DataFrame, config: ReportConfig = DEFAULT_CONFIG, gap_minutes: int = 30) -> DataFrame:
+    """Sessions of already distinct job rows (``user_email`` not NULL).
 
     A job exactly ``gap_minutes`` after the previous one stays in the
     session: timestamps have microsecond precision, so a session window with
     a gap one microsecond longer splits exactly where the gap exceeds it.
     """
-    rows = scoped_jobs(jobs, config).where(F.col("user_email").isNotNull())
-    kept = distinct_rows(rows, ["user_email", "creation_time", "job_type", "total_bytes_billed"])
     window = F.session_window(F.col("creation_time"), f"{gap_minutes} minutes 1 microsecond")
-    sessions = kept.groupBy("user_email", window.alias("session")).agg(
+    sessions = rows.groupBy("user_email", window.alias("session")).agg(
         F.min("creation_time").alias("session_start"),
         F.max("creation_time").alias("session_end"),
         F.count(F.lit(1)).alias("jobs"),
@@ -279,6 +277,16 @@ def user_sessions(jobs: DataFrame, config: ReportConfig = DEFAULT_CONFIG, gap_mi
     return sessions.select("user_email", "session_start", "session_end", "jobs", "est_cost_usd")
 
 
+def user_sessions(jobs: DataFrame, config: ReportConfig = DEFAULT_CONFIG, gap_minutes: int = 30) -> DataFrame:
+    """Bursts of a user's jobs separated by more than ``gap_minutes`` idle.
+
+    Exact repeats of a row count once.
+    """
+    rows = scoped_jobs(jobs, config).where(F.col("user_email").isNotNull())
+    kept = distinct_rows(rows, ["user_email", "creation_time", "job_type", "total_bytes_billed"])
+    return sessions_of(kept, config, gap_minutes)
+
+
 run_jobs_by_type_day = over_job_log(jobs_by_type_day)
 run_failed_jobs_by_reason = over_job_log(failed_jobs_by_reason)
 run_cache_hit_rate_by_user = over_job_log(cache_hit_rate_by_user)
