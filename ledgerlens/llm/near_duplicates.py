@@ -11,9 +11,9 @@ reaches a threshold.  The steps:
    a bucket.
 3. In rounds, each representative is compared with one centre of its buckets
    that is not yet in its component.  A group of n near copies so costs about
-   n comparisons instead of n * n / 2.  After a few rounds the remaining pairs
-   that share a bucket but no component, few by the choice of bands, are
-   compared one by one, so no candidate is left out.
+   n comparisons instead of n * n / 2.  Members that then still share a bucket
+   but no component are compared exhaustively, block by block, so no
+   candidate is left out.
 4. A comparison first checks the signatures, then the full shingle sets.
 
 Links that pass join their documents; components are labelled by their
@@ -25,6 +25,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +39,8 @@ SIMILARITY_PERCENT = 75
 # A pair at the threshold misses every band with probability 2.4e-5.
 BANDS = 28
 BAND_ROWS = 4
-STAR_ROUNDS = 3
+STAR_ROUNDS = 2
+BLOCK = 256  # documents on either side of an exhaustive comparison
 # Signatures that agree on less than this much below the threshold, five
 # standard deviations, rule a pair out before its full sets are compared.
 SIGNATURE_SLACK_PERCENT = 21
@@ -127,34 +129,81 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _star_pairs(located: DataFrame, tried: DataFrame | None, turn: int) -> DataFrame:
-    """One untried pair per representative: itself and a centre of one of its buckets.
+    """Untried pairs of a bucket's centre with the members outside its component.
 
     ``located`` has the members of the buckets with their components.  The
-    centre of a bucket is its smallest member in an order that changes every
-    round.
+    centre is a member of the bucket's largest component, another one each round, so once
+    a large group has formed only the members it lacks are compared.
+    In the first round, when every member is alone, each is paired once.
     """
-    order = F.col("doc_id") if turn == 0 else F.xxhash64("doc_id", F.lit(turn))
-    centres = located.groupBy("bucket").agg(
-        F.min(F.struct(order.alias("rank"), F.col("doc_id").alias("centre"), F.col("component").alias("home"))).alias("c")
-    )
+    order = F.col("doc_id") if turn == 0 else F.xxhash64("doc_id", "bucket", F.lit(turn))
+    homes = located.groupBy("bucket", "component").agg(
+        F.count("*").alias("size"), F.min(F.struct(order.alias("rank"), F.col("doc_id").alias("centre"))).alias("c"))
+    centres = homes.groupBy("bucket").agg(
+        F.min(F.struct((-F.col("size")).alias("size"), F.col("c.rank"), F.col("c.centre"), F.col("component").alias("home"))).alias("c"))
     offers = located.join(centres, "bucket").where("component <> c.home").select(
         F.greatest("doc_id", "c.centre").alias("a"), F.least("doc_id", "c.centre").alias("b"), "doc_id"
     )
-    if tried is not None:
-        offers = offers.join(tried, ["a", "b"], "left_anti")
-    return offers.groupBy("doc_id").agg(F.min(F.struct("b", "a")).alias("p")).select("p.a", "p.b").distinct()
-
-
-def _all_pairs(located: DataFrame, tried: DataFrame) -> DataFrame:
-    """Every untried pair that shares a bucket but not a component."""
-    open_buckets = located.groupBy("bucket").agg(
-        F.min("component").alias("low"), F.max("component").alias("high")
-    ).where("low <> high").select("bucket")
-    left = located.join(open_buckets, "bucket")
-    right = left.select("bucket", F.col("doc_id").alias("b"), F.col("component").alias("other"))
-    return left.withColumnRenamed("doc_id", "a").join(right, "bucket").where(
-        "a > b and component <> other"
-    ).select("a", "b").distinct().join(tried, ["a", "b"], "left_anti")
+    if turn == 0:
+        return offers.groupBy("doc_id").agg(F.min(F.struct("b", "a")).alias("p")).select("p.a", "p.b").distinct()
+    return offers.select("a", "b").distinct().join(tried, ["a", "b"], "left_anti")
+
+
+def _common_members(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """Size of the intersection of every set on the left with every set on the right."""
+    shared = np.intersect1d(np.concatenate(left), np.concatenate(right))
+    common = np.zeros((len(left), len(right)), dtype=np.float32)
+    places = []
+    for side in (left, right):
+        members, row = np.concatenate(side), np.repeat(np.arange(len(side)), [m.size for m in side])
+        at = np.searchsorted(shared, members)
+        here = np.flatnonzero(shared[np.minimum(at, shared.size - 1)] == members) if shared.size else at[:0]
+        order = here[np.argsort(at[here])]
+        places.append((at[order], row[order]))
+    for first in range(0, shared.size, 4096):  # incidence matrices of a bounded width
+        matrices = []
+        for (at, row), side in zip(places, (left, right)):
+            a, b = np.searchsorted(at, (first, first + 4096))
+            matrix = np.zeros((len(side), 4096), dtype=np.float32)
+            matrix[row[a:b], at[a:b] - first] = 1
+            matrices.append(matrix)
+        common += matrices[0] @ matrices[1].T
+    return common
+
+
+def _remaining_links(located: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Every link that is left between members of one bucket and different components.
+
+    The members concerned fall into groups connected by their buckets.  Tiles
+    of two blocks of a group are compared by matrix products over their full
+    sets, so no pair but a link ever becomes a row.
+    """
+    spread = located.groupBy("bucket").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.min("doc_id").alias("b")).where("low <> high")
+    near = saved(located.join(spread, "bucket").select("doc_id", "component", "b").distinct())
+    groups = saved(connected_components(near.select(F.col("doc_id").alias("a"), "b")))
+    members = near.select("doc_id", "component").distinct().join(groups.withColumnRenamed("node", "doc_id").toDF("doc_id", "group"), "doc_id")
+    # Small groups share tiles; a large one is cut into blocks of about BLOCK members.
+    sizes = groups.groupBy(F.col("component").alias("group")).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    small = max(1, 2 * groups.count() // BLOCK)
+    placed = members.join(sizes, "group").select(
+        "doc_id", "component", "group", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("group"), F.lit(small))).otherwise(F.col("group")).alias("tile"),
+        F.col("blocks"), F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int").alias("block"))
+    tiled = placed.join(sets.select("doc_id", "members"), "doc_id").withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        left, right = rows[rows["block"] == rows["block"].min()], rows[rows["block"] == rows["block"].max()]
+        common = _common_members(list(left["members"]), list(right["members"]))
+        sizes = [side["members"].map(len).to_numpy() for side in (left, right)]
+        linked = 100 * common >= percent * (sizes[0][:, None] + sizes[1] - common)
+        for column, same in (("component", False), ("group", True)):
+            linked &= (left[column].to_numpy()[:, None] == right[column].to_numpy()) == same
+        a, b = np.nonzero(linked)
+        return pd.DataFrame({"a": left["doc_id"].to_numpy()[a], "b": right["doc_id"].to_numpy()[b]})
+
+    return tiled.groupBy("tile", F.col("blocks") == 1, F.least("block", "other"), F.greatest("block", "other")).applyInPandas(
+        compare, "a long, b long")
 
 
 def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT,
@@ -196,11 +245,12 @@ def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, percent: i
     for turn in range(STAR_ROUNDS + 1):
         located = members.join(components, members["doc_id"] == components["node"], "left").select(
             "bucket", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-        pairs = saved(_star_pairs(located, tried, turn) if turn < STAR_ROUNDS else _all_pairs(located, tried))
-        if pairs.isEmpty() and turn == STAR_ROUNDS:
-            break
-        tried = pairs if tried is None else tried.union(pairs)
-        found = saved(_confirmed(pairs, full, percent))
+        if turn < STAR_ROUNDS:
+            pairs = saved(_star_pairs(located, tried, turn))
+            tried = pairs if tried is None else tried.union(pairs)
+            found = saved(_confirmed(pairs, full, percent))
+        else:
+            found = saved(_remaining_links(located, full, percent))
         if not found.isEmpty():
             links = links.union(found)
             components = saved(connected_components(links))
