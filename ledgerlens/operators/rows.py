@@ -20,8 +20,13 @@ ROW_FINGERPRINT = "_row_fingerprint"
 
 
 def row_fingerprint(df: DataFrame) -> Column:
-    """SHA-256 of the row's JSON text; equal exactly for identical rows."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256)
+    """SHA-256 of the row's JSON text; equal exactly for identical rows.
+
+    Timestamps are written with all six decimals, nested ones too, since
+    JSON text has milliseconds by default.
+    """
+    whole = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns]), whole), 256)
 
 
 def distinct_rows(df: DataFrame, keep: Sequence[str]) -> DataFrame:

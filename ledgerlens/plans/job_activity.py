@@ -264,17 +264,25 @@ def sessions_of(rows: DataFrame, config: ReportConfig = DEFAULT_CONFIG, gap_minu
     """Sessions of already distinct job rows (``user_email`` not NULL).
 
     A job exactly ``gap_minutes`` after the previous one stays in the
-    session: timestamps have microsecond precision, so a session window with
-    a gap one microsecond longer splits exactly where the gap exceeds it.
+    session, as windows that touch are merged.  Sessions are first built per
+    user and day, which spreads the rows of a busy user over many tasks, and
+    then joined where they continue past midnight.
     """
-    window = F.session_window(F.col("creation_time"), f"{gap_minutes} minutes 1 microsecond")
-    sessions = rows.groupBy("user_email", window.alias("session")).agg(
+    window = F.session_window(F.col("creation_time"), f"{gap_minutes} minutes")
+    daily = rows.groupBy("user_email", creation_date(F.col("creation_time")).alias("day"), window.alias("session")).agg(
         F.min("creation_time").alias("session_start"),
         F.max("creation_time").alias("session_end"),
         F.count(F.lit(1)).alias("jobs"),
         _query_cost(config).alias("est_cost_usd"),
     )
-    return sessions.select("user_email", "session_start", "session_end", "jobs", "est_cost_usd")
+    along = Window.partitionBy("user_email").orderBy("session_start")
+    idle = F.col("session_start") > F.lag("session_end").over(along) + F.expr(f"INTERVAL {gap_minutes} MINUTES")
+    return daily.withColumn("starts", F.coalesce(idle, F.lit(True)).cast("int")).withColumn(
+        "session", F.sum("starts").over(along)
+    ).groupBy("user_email", "session").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+        F.sum("jobs").alias("jobs"), F.sum("est_cost_usd").alias("est_cost_usd"),
+    ).drop("session")
 
 
 def user_sessions(jobs: DataFrame, config: ReportConfig = DEFAULT_CONFIG, gap_minutes: int = 30) -> DataFrame:

@@ -10,7 +10,7 @@ them with their projected savings.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.config import DEFAULT_CONFIG, ReportConfig
@@ -27,6 +27,17 @@ def active_recommendations(recommendations: DataFrame) -> DataFrame:
     return recommendations.where(F.col("state") == "ACTIVE")
 
 
+def _is_json(text: Column) -> Column:
+    """Whether the whole text is one JSON value.
+
+    The parser ignores what follows a value, so the text is parsed as the
+    first of two array elements and the second one is looked for.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
+    second, third = (F.try_variant_get(wrapped, f"$[{i}]", "string") for i in (1, 2))
+    return F.coalesce(second == "end", F.lit(False)) & third.isNull()
+
+
 def recommendations_report(recommendations: DataFrame) -> DataFrame:
     """Active recommendations flattened to text, targets, category and overview.
 
@@ -38,7 +49,7 @@ def recommendations_report(recommendations: DataFrame) -> DataFrame:
         "description",
         "target_resources",
         F.col("primary_impact.category").alias("primary_category"),
-        F.get_json_object(F.col("additional_details"), "$.overview").alias("overview"),
+        F.when(_is_json(F.col("additional_details")), F.get_json_object("additional_details", "$.overview")).alias("overview"),
         "state",
         "priority",
     )

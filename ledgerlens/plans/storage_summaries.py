@@ -232,8 +232,8 @@ def dataset_settings(dataset_options: DataFrame) -> DataFrame:
         "dataset_id",
         "region",
         F.coalesce(F.upper(F.trim(F.col("_billing"))), F.lit("LOGICAL")).alias("billing_model"),
-        F.col("_expiration").cast("double").alias("expiration_days"),
-        F.col("_time_travel").cast("double").cast("bigint").alias("time_travel_hours"),
+        F.col("_expiration").try_cast("double").alias("expiration_days"),
+        F.col("_time_travel").try_cast("double").try_cast("bigint").alias("time_travel_hours"),
         _unquote(F.col("option_text")).alias("description"),
         F.when(F.col("_labels").rlike(TEAM_LABEL_PATTERN),
                F.regexp_extract("_labels", TEAM_LABEL_PATTERN, 1)).alias("team"),

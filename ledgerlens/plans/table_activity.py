@@ -25,7 +25,7 @@ from ledgerlens.operators.rows import ROW_FINGERPRINT, row_fingerprint
 from ledgerlens.plans.runners import over_job_log
 from ledgerlens.plans.storage_report import live_tables, table_usage
 from ledgerlens.session import prepare
-from ledgerlens.sources.tables import in_region, read_jobs, read_table_storage, scoped_jobs
+from ledgerlens.sources.tables import in_scope, read_jobs, read_table_storage, scoped_jobs
 
 TABLE_KEY = ["project_id", "dataset_id", "table_id"]
 
@@ -219,7 +219,7 @@ def _with_storage(plan, all_regions: bool = False):
         prepare(spark)
         storage = read_table_storage(spark, export_dir)
         if not all_regions:
-            storage = in_region(storage, config)
+            storage = in_scope(storage, config, "project_id")
         return plan(storage, read_jobs(spark, export_dir), config)
 
     run.__name__ = f"run_{plan.__name__}"

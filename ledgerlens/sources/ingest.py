@@ -150,22 +150,21 @@ def storage_rules() -> list[tuple[str, Column]]:
     return rules
 
 
-def publish_version(df: DataFrame, table: str, location: str, partition_by: list[str]) -> DataFrame:
+def publish_version(df: DataFrame, table: str, location: str) -> DataFrame:
     """Write ``df`` to a new folder and point catalog table ``table`` at it.
 
     The data is complete before the pointer moves, and the move is a single
-    catalog update, so readers of ``table`` never see a partial version.
+    catalog update: the table has no partitions in the catalog that could
+    keep an old location.  Readers of ``table`` see one whole version.
     """
     spark = df.sparkSession
-    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(location)
+    df.write.mode("errorifexists").parquet(location)
     if "." in table:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.split('.')[0]}")
     if spark.catalog.tableExists(table):
         spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
     else:
         spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{location}'")
-    if partition_by:
-        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
     spark.sql(f"REFRESH TABLE {table}")
     return spark.table(table)
 
@@ -174,7 +173,7 @@ def ingest_storage_snapshot(spark: SparkSession, files: str, table: str, version
     """Validate a storage snapshot and replace ``table`` with it.
 
     Valid rows gain ``is_live`` and go to a new version folder under
-    ``versions`` (partitioned by region); invalid rows go, with the rule
+    ``versions``, sorted by region so that readers skip other regions; invalid rows go, with the rule
     they broke, to that version's quarantine folder.
     """
     prepare(spark)
@@ -187,7 +186,7 @@ def ingest_storage_snapshot(spark: SparkSession, files: str, table: str, version
     valid = rows.where(F.col(FAILED_RULE).isNull()).drop(FAILED_RULE).withColumn(
         "is_live", F.coalesce(F.col("deleted") == F.lit(False), F.lit(False))
     )
-    return publish_version(valid, table, f"{version}/snapshot", ["region"])
+    return publish_version(valid.sortWithinPartitions("region"), table, f"{version}/snapshot")
 
 
 STORAGE_SNAPSHOT_COLUMNS = [

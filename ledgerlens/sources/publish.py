@@ -9,18 +9,21 @@ projects on every run before the storage report reads them.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.config import DEFAULT_CONFIG, ReportConfig
+from ledgerlens.plans.job_activity import job_log_quality_report
 from ledgerlens.plans.jobs_report import jobs_report
 from ledgerlens.plans.quota_report import quota_report
 from ledgerlens.plans.recommendations import recommendations_report
 from ledgerlens.plans.storage_report import storage_report
 from ledgerlens.plans.storage_summaries import organization_dataset_options
 from ledgerlens.session import prepare
+from ledgerlens.sources.ingest import publish_version
 from ledgerlens.sources.tables import (
     in_region,
     in_scope,
@@ -44,11 +47,19 @@ def report_table_name(report: str, config: ReportConfig) -> str:
 
 
 def publish_report(df: DataFrame, namespace: str, name: str) -> int:
-    """Create the namespace if missing, replace table ``name``, return its rows."""
-    spark = df.sparkSession
+    """Create the namespace if missing, replace table ``name``, return its rows.
+
+    Each run writes a folder of its own, so what a failed run left behind is
+    never in the way.
+    """
+    folder = f"{_namespace_folder(df.sparkSession, namespace)}/{name}/{uuid.uuid4().hex}"
+    return publish_version(df, f"{namespace}.{name}", folder).count()
+
+
+def _namespace_folder(spark: SparkSession, namespace: str) -> str:
+    """Where the published tables of a namespace, created if missing, keep their files."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
-    df.write.mode("overwrite").format("parquet").saveAsTable(f"{namespace}.{name}")
-    return spark.table(f"{namespace}.{name}").count()
+    return f"{spark.catalog.getDatabase(namespace).locationUri.rstrip('/')}/published"
 
 
 def build_reports(spark: SparkSession, export_dir: str, config: ReportConfig) -> dict[str, DataFrame]:
@@ -87,9 +98,21 @@ def run_install_reports(spark: SparkSession, export_dir: str, config: ReportConf
     return install_reports(spark, export_dir, "ledgerlens_reports", replace(config, scope="ORGANIZATION"))
 
 
-def append_run_counts(df: DataFrame, table: str) -> None:
-    """Append one run's rows (e.g. the job log quality counts) to a table."""
+def append_run_counts(df: DataFrame, namespace: str, name: str) -> DataFrame:
+    """Append one run's rows to table ``name`` and return them as stored.
+
+    The table gains ``run_id`` and ``run_at``, which tell its runs apart.
+    """
     spark = df.sparkSession
-    if "." in table:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.split('.')[0]}")
-    df.withColumn("run_at", F.current_timestamp()).write.mode("append").format("parquet").saveAsTable(table)
+    folder, run_id = f"{_namespace_folder(spark, namespace)}/{name}", uuid.uuid4().hex
+    df.withColumns({"run_id": F.lit(run_id), "run_at": F.current_timestamp()}).write.mode("append").parquet(folder)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {namespace}.{name} USING parquet LOCATION '{folder}'")
+    spark.sql(f"REFRESH TABLE {namespace}.{name}")
+    return spark.table(f"{namespace}.{name}").where(F.col("run_id") == run_id).select(*df.columns)
+
+
+def run_publish_job_log_quality(spark: SparkSession, export_dir: str, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Count the problems of an export folder's job log and append the counts to their table."""
+    prepare(spark)
+    counts = job_log_quality_report(read_jobs(spark, export_dir), config)
+    return append_run_counts(counts, "ledgerlens_reports", "job_log_quality")

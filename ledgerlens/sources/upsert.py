@@ -97,9 +97,8 @@ def upsert_job_state(jobs: DataFrame, table: str, versions: str) -> DataFrame:
         merged = merge_job_snapshots(spark.table(table).select(*JOB_KEY, "choice", "seen"), fresh)
     else:
         merged = fresh
-    merged = merged.withColumn("_bucket", F.pmod(F.xxhash64(*JOB_KEY), F.lit(64)))
     location = f"{versions.rstrip('/')}/{uuid.uuid4().hex}"
-    return publish_version(merged, table, location, ["_bucket"])
+    return publish_version(merged, table, location)
 
 
 def read_job_state(spark: SparkSession, table: str) -> DataFrame:
@@ -155,8 +154,7 @@ def upsert_recommendations(exports: DataFrame, table: str, versions: str) -> Dat
     else:
         merged = incoming
     location = f"{versions.rstrip('/')}/{uuid.uuid4().hex}"
-    merged = merged.withColumn("_bucket", F.pmod(F.xxhash64("recommendation_id"), F.lit(16)))
-    return publish_version(merged, table, location, ["_bucket"]).select(*RECOMMENDATION_COLUMNS)
+    return publish_version(merged, table, location).select(*RECOMMENDATION_COLUMNS)
 
 
 def run_recommendations_upsert(spark: SparkSession, export_dir: str,

@@ -89,7 +89,7 @@ def upsert_rows(updates: DataFrame, table: str, versions: str, keys: list[str])
         merged = kept.unionByName(updates)
     else:
         merged = updates
-    publish_version(merged, table, f"{versions}/{uuid.uuid4().hex}", [])
+    publish_version(merged, table, f"{versions}/{uuid.uuid4().hex}")
 
 
 def _run_until_caught_up(stream: DataFrame, target: StreamTarget,
@@ -223,7 +223,7 @@ def _replace_users(sessions: DataFrame, target: StreamTarget, users: DataFrame)
     if spark.catalog.tableExists(target.table):
         kept = spark.table(target.table).select(*sessions.columns).join(users, "user_email", "left_anti")
         sessions = kept.unionByName(sessions)
-    publish_version(sessions, target.table, f"{target.versions}/{uuid.uuid4().hex}", [])
+    publish_version(sessions, target.table, f"{target.versions}/{uuid.uuid4().hex}")
 
 
 def _incoming(export_dir: str) -> str:

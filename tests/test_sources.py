@@ -113,10 +113,10 @@ def test_recommendation_upsert_keeps_newest(spark, sf001, scratch):
         "state", F.lit("SUCCEEDED")
     )
     upsert_recommendations(newer, table, versions)
-    after_newer = _as_set(spark.table(table).drop("_bucket"))
+    after_newer = _as_set(spark.table(table))
     upsert_recommendations(recs, table, versions)
     upsert_recommendations(newer, table, versions)
-    assert _as_set(spark.table(table).drop("_bucket")) == after_newer
+    assert _as_set(spark.table(table)) == after_newer
     assert {r["state"] for r in spark.table(table).collect()} == {"SUCCEEDED"}
 
 
