@@ -40,7 +40,7 @@ _START, _RARE = 0, 1
 
 
 class Counts(NamedTuple):
-    """The most frequent tokens by hash, and totals over all training tokens."""
+    """The most frequent tokens, ordered by hash, and totals over all training tokens."""
 
     hashes: np.ndarray  # sorted
     counts: np.ndarray
@@ -66,8 +66,19 @@ def _token_counts(documents: DataFrame) -> DataFrame:
 
 def _shared_counts(counted: DataFrame) -> Counts:
     tokens, distinct = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counted.orderBy(F.desc("n"), "token").limit(SHARED_WORDS).toArrow()
+    # Words by the number of binary digits of their count: at most 64 rows, and
+    # the highest groups that fit are taken whole, without sorting the vocabulary.
+    digits = F.length(F.bin("n"))
+    held, least = 0, 65
+    for row in sorted(counted.groupBy(digits.alias("digits")).count().collect(), key=lambda r: -r["digits"]):
+        held += row["count"]
+        if held > SHARED_WORDS:
+            break
+        least = row["digits"]
+    top = counted.where(digits >= least).toArrow()
     hashes, counts = (top.column(c).to_numpy().astype(np.int64) for c in ("token", "n"))
+    ranked = np.lexsort((hashes, -counts))
+    hashes, counts = hashes[ranked], counts[ranked]
     classes = np.full(hashes.size, _RARE, dtype=np.int32)
     own = min(CLASSES - 2, hashes.size)
     classes[:own] = np.arange(2, own + 2)

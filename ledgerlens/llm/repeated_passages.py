@@ -108,17 +108,19 @@ def _paragraphs(documents: DataFrame, with_shingles: bool) -> DataFrame:
     return map_batches(documents.select("doc_id", "text"), convert, f"doc_id long, at int, paragraph long, {columns}")
 
 
-def _near_classes(documents: DataFrame, classes: DataFrame) -> DataFrame:
-    """Links (a, b) between classes whose exact Jaccard index reaches the threshold."""
-    members = classes.select("paragraph", F.explode(F.array(*[F.struct(F.lit(b).alias("band"), F.col(f"band{b}").alias("value"))
-                                                             for b in range(BANDS)])).alias("bucket"))
+def _candidates(paragraphs: DataFrame) -> DataFrame:
+    """Pairs (a, b) of different classes that share a band; b is the bucket's smallest."""
+    members = paragraphs.select("paragraph", F.explode(F.array(*[f"band{b}" for b in range(BANDS)])).alias("bucket"))
     # Buckets of one class, nearly all, are gone before anything is joined back.
     centres = members.groupBy("bucket").agg(F.min("paragraph").alias("b"), F.max("paragraph").alias("last")).where("b <> last")
-    pairs = saved(members.join(centres, "bucket").where("paragraph <> b").select(F.col("paragraph").alias("a"), "b").distinct())
-    wanted = pairs.select(F.col("a").alias("paragraph")).union(pairs.select("b")).distinct()
-    where = classes.join(wanted, "paragraph").select("paragraph", "first.doc_id")
-    texts = documents.join(where.select("doc_id").distinct(), "doc_id", "left_semi")
-    sets = saved(_paragraphs(texts, True).join(wanted, "paragraph").groupBy("paragraph").agg(
+    return members.join(centres, "bucket").where("paragraph <> b").select(F.col("paragraph").alias("a"), "b").distinct()
+
+
+def _near_classes(documents: DataFrame, pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The pairs whose exact Jaccard index reaches the threshold."""
+    wanted = classes.where("paired").select("paragraph", "first.doc_id")
+    texts = documents.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
+    sets = saved(_paragraphs(texts, True).join(wanted, ["paragraph", "doc_id"]).groupBy("paragraph").agg(
         F.array_distinct(F.first("members")).alias("members")))
     common = F.size(F.array_intersect("members_a", "members_b"))
     return pairs.join(sets.select(F.col("paragraph").alias("a"), F.col("members").alias("members_a")), "a").join(
@@ -138,10 +140,12 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     """
     documents = documents.select("doc_id", "text").where("doc_id is not null")
     paragraphs = saved(_paragraphs(documents, False))
+    pairs = saved(_candidates(paragraphs))
+    paired = pairs.select(F.col("a").alias("paragraph")).union(pairs.select("b")).distinct().withColumn("paired", F.lit(True))
     classes = saved(paragraphs.groupBy("paragraph").agg(
-        F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last_doc"),
-        *[F.min(f"band{b}").alias(f"band{b}") for b in range(BANDS)]))
-    components = connected_components(_near_classes(documents, classes))
+        F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last_doc")
+    ).join(paired, "paragraph", "left").where("paired or last_doc <> first.doc_id"))
+    components = connected_components(_near_classes(documents, pairs, classes))
     grouped = classes.join(components, classes["paragraph"] == components["node"], "left").select(
         "paragraph", "first", "last_doc", "component")
     exact = grouped.where("component is null and last_doc <> first.doc_id").select("paragraph", F.col("first").alias("kept"))
