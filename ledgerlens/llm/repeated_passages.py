@@ -40,9 +40,10 @@ PASSAGE_WORDS = 50
 PARAGRAPH_WORDS = 20
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
-# One hash per band: a pair at the threshold meets with probability 94 %, and
-# a passage usually has several paragraphs.
-BANDS = 2
+# A pair at the threshold meets with probability 92 %, and a passage usually has
+# several paragraphs; paragraphs with a single shingle in common seldom meet.
+BANDS = 3
+BAND_ROWS = 2
 
 
 def _rolling(values: np.ndarray, width: int, smaller: np.ufunc) -> np.ndarray:
@@ -86,7 +87,7 @@ def _paragraph_shingles(words: Words, anchors: np.ndarray) -> np.ndarray:
 
 def _paragraphs(documents: DataFrame, with_shingles: bool) -> DataFrame:
     """Per paragraph: doc_id, place, hash of its words, and its band keys or its shingles."""
-    odd = mix64(np.arange(1, BANDS + 1, dtype=U64)) | U64(1)
+    odd = mix64(np.arange(1, BANDS * BAND_ROWS + 1, dtype=U64)) | U64(1)
 
     def convert(batch: pa.RecordBatch) -> Iterator[dict]:
         words = find_words(batch.column("text"), NOT_SPACE)
@@ -102,7 +103,9 @@ def _paragraphs(documents: DataFrame, with_shingles: bool) -> DataFrame:
             flat = np.arange(anchors.size + 1) * members.shape[1]
             yield out | {"members": list_column(members.ravel().view(np.int64), flat)}
         else:
-            yield out | {f"band{b}": pa.array((members * odd[b]).min(axis=1).view(np.int64)) for b in range(BANDS)}
+            least = np.stack([(members * factor).min(axis=1) for factor in odd], axis=1).reshape(-1, BANDS, BAND_ROWS)
+            keys = mix64((least * odd[:BAND_ROWS]).sum(axis=2, dtype=U64)).view(np.int64)
+            yield out | {f"band{b}": pa.array(keys[:, b]) for b in range(BANDS)}
 
     columns = "members array<long>" if with_shingles else ", ".join(f"band{b} long" for b in range(BANDS))
     return map_batches(documents.select("doc_id", "text"), convert, f"doc_id long, at int, paragraph long, {columns}")
@@ -110,10 +113,13 @@ def _paragraphs(documents: DataFrame, with_shingles: bool) -> DataFrame:
 
 def _candidates(paragraphs: DataFrame) -> DataFrame:
     """Pairs (a, b) of different classes that share a band; b is the bucket's smallest."""
-    members = paragraphs.select("paragraph", F.explode(F.array(*[f"band{b}" for b in range(BANDS)])).alias("bucket"))
-    # Buckets of one class, nearly all, are gone before anything is joined back.
-    centres = members.groupBy("bucket").agg(F.min("paragraph").alias("b"), F.max("paragraph").alias("last")).where("b <> last")
-    return members.join(centres, "bucket").where("paragraph <> b").select(F.col("paragraph").alias("a"), "b").distinct()
+    members = paragraphs.select("paragraph", "doc_id", F.explode(F.array(*[f"band{b}" for b in range(BANDS)])).alias("bucket"))
+    # Nearly all buckets have one class, or paragraphs of one document that
+    # overlap; they are gone before anything is joined back.
+    centres = members.groupBy("bucket").agg(
+        F.min("paragraph").alias("b"), F.max("paragraph").alias("last"), F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"),
+    ).where("b <> last and first_doc <> last_doc").select("bucket", "b")
+    return members.select("bucket", "paragraph").join(centres, "bucket").where("paragraph <> b").select(F.col("paragraph").alias("a"), "b").distinct()
 
 
 def _near_classes(documents: DataFrame, pairs: DataFrame, classes: DataFrame) -> DataFrame:
