@@ -23,9 +23,10 @@ def _relinked(links: DataFrame) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    both = edges.select(F.col("a").alias("node"), F.col("b").alias("near")).union(
-        edges.select(F.col("b").alias("node"), F.col("a").alias("near"))
-    )
+    both = edges.select(F.explode(F.array(
+        F.struct(F.col("a").alias("node"), F.col("b").alias("near")),
+        F.struct(F.col("b").alias("node"), F.col("a").alias("near")),
+    )).alias("link")).select("link.*")
     return _relinked(both).where("near > node").select(
         F.col("near").alias("a"), F.least("node", "smallest").alias("b")
     ).distinct()
@@ -33,9 +34,19 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     moved = _relinked(edges.select(F.col("a").alias("node"), F.col("b").alias("near")))
-    return moved.where("near > smallest").select(F.col("near").alias("a"), F.col("smallest").alias("b")).union(
-        moved.select(F.col("node").alias("a"), F.col("smallest").alias("b"))
-    ).distinct()
+    return moved.select(
+        F.explode(F.array("near", "node")).alias("a"), F.col("smallest").alias("b")
+    ).where("a > b").distinct()
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node has either one link to a smaller node, or none."""
+    ends = edges.select(F.explode(F.array(
+        F.struct(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")),
+        F.struct(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")),
+    )).alias("end")).select("end.*")
+    nodes = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return nodes.where("up > 1 or (up = 1 and down = 1)").count() == 0
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -45,16 +56,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ignored, repeated links count once, and no edges give no rows.  The
     smallest node of a component has a row too.
     """
-    edges = saved(
-        edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    )
-    state = None
+    edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     while True:
         edges = saved(_small_star(_large_star(edges)))
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
+        if _are_stars(edges):
             break
-        state = now
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     )

@@ -239,7 +239,6 @@ def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, percent: i
         _shingle_sets(documents.join(candidates, "doc_id", "left_semi"), words)
         .join(firsts, ["doc_id", "set_sum"]).dropDuplicates(["doc_id"])
     )
-    links = spark.createDataFrame([], "a long, b long")
     components = spark.createDataFrame([], "node long, component long")
     tried = None
     for turn in range(STAR_ROUNDS + 1):
@@ -252,8 +251,8 @@ def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, percent: i
         else:
             found = saved(_remaining_links(located, full, percent))
         if not found.isEmpty():
-            links = links.union(found)
-            components = saved(connected_components(links))
+            # A component's links to its first member stand for all links found before.
+            components = saved(connected_components(components.toDF("a", "b").union(found)))
 
     homes = sets.join(components, sets["first_id"] == components["node"], "left").select(
         *identity, F.coalesce("component", "first_id").alias("home"))

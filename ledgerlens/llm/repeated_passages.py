@@ -151,7 +151,7 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     classes = saved(paragraphs.groupBy("paragraph").agg(
         F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last_doc")
     ).join(paired, "paragraph", "left").where("paired or last_doc <> first.doc_id"))
-    components = connected_components(_near_classes(documents, pairs, classes))
+    components = connected_components(saved(_near_classes(documents, pairs, classes)))
     grouped = classes.join(components, classes["paragraph"] == components["node"], "left").select(
         "paragraph", "first", "last_doc", "component")
     exact = grouped.where("component is null and last_doc <> first.doc_id").select("paragraph", F.col("first").alias("kept"))
