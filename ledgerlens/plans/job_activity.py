@@ -201,11 +201,18 @@ def long_running_jobs(jobs: DataFrame, config: ReportConfig = DEFAULT_CONFIG, th
 
 
 def query_recurrence(jobs: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Distinct jobs and normalized shapes per exact query text (NULL is one)."""
-    return scoped_jobs(jobs, config).groupBy("query").agg(
+    """Distinct jobs and normalized shapes per exact query text (NULL is one).
+
+    Counted on the SHA-256 of the text; each text is then joined back once.
+    """
+    keyed = scoped_jobs(jobs, config).withColumn("text_key", F.sha2(F.col("query"), 256))
+    counts = keyed.groupBy(F.col("text_key").alias("counted_key")).agg(
         F.count_distinct("job_id").alias("recurrence_count"),
         F.count_distinct("query_info.query_hashes.normalized_literals").alias("query_hashes"),
     )
+    texts = keyed.select("text_key", "query").dropDuplicates(["text_key"])
+    return texts.join(counts, F.col("text_key").eqNullSafe(F.col("counted_key"))).select(
+        "query", "recurrence_count", "query_hashes")
 
 
 def repeated_uncached_queries(jobs: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -219,10 +226,11 @@ def repeated_uncached_queries(jobs: DataFrame, config: ReportConfig = DEFAULT_CO
         & F.col("query").isNotNull() & F.col("user_email").isNotNull()
     )
     billed = F.coalesce(F.col("total_bytes_billed"), F.lit(0))
-    runs = distinct_rows(candidates, ["user_email", "creation_time", "query", "total_bytes_billed"]).select(
+    hashed = candidates.withColumn("query_sha256", F.sha2(F.col("query"), 256))
+    runs = distinct_rows(hashed, ["user_email", "creation_time", "query_sha256", "total_bytes_billed"]).select(
         "user_email",
         creation_date(F.col("creation_time")).alias("creation_date"),
-        F.sha2(F.col("query"), 256).alias("query_sha256"),
+        "query_sha256",
         "creation_time",
         billed.alias("billed"),
     )

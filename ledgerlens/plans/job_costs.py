@@ -117,7 +117,7 @@ def cost_by_query_hash(jobs: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -
     q = scoped_queries(jobs, config).withColumn("query_hash", F.col("query_info.query_hashes.normalized_literals"))
     return q.where(F.col("query_hash").isNotNull()).groupBy("query_hash").agg(
         F.count(F.lit(1)).alias("runs"),
-        F.count_distinct("query").alias("distinct_texts"),
+        F.count_distinct(F.sha2(F.col("query"), 256)).alias("distinct_texts"),
         F.count_distinct("user_email").alias("users"),
         billed_sum(config),
         F.coalesce(F.sum(seconds_between(F.col("start_time"), F.col("end_time"))), F.lit(0))

@@ -5,10 +5,9 @@ enriched with the user name, creation day, error flag, GiB and on-demand
 cost, sorted ``key=value`` labels, run time, a console link and how many
 distinct jobs ran exactly the same text.
 
-Plan shape: one scan of the job log; the recurrence count is an aggregate
-on the query text (map-side partial aggregation, then one shuffle) joined
-back with a NULL-safe equi-join, so jobs without text form one group.  Hot
-texts (scheduled queries, the NULL group) are split by AQE's skew-join
+Plan shape: the recurrence count is an aggregate on the SHA-256 of the query
+text over a narrow scan, joined back with a NULL-safe equi-join, so long texts
+are no shuffle keys and jobs without text form one group.  Hot texts (scheduled queries, the NULL group) are split by AQE's skew-join
 handling rather than held in one window partition.
 """
 
@@ -31,9 +30,14 @@ JOBS_REPORT_COLUMNS = [
 ]
 
 
+def text_key() -> F.Column:
+    """SHA-256 of a job's query text, which stands for the long text in shuffles; NULL for NULL."""
+    return F.sha2(F.col("query"), 256)
+
+
 def query_recurrence_counts(jobs: DataFrame) -> DataFrame:
-    """Distinct job ids per exact query text; NULL texts form one group."""
-    return jobs.groupBy("query").agg(F.count_distinct("job_id").alias("recurrence_count"))
+    """Distinct job ids per ``text_key`` (SHA-256 of the query text); NULL texts form one group."""
+    return jobs.groupBy(text_key().alias("text_key")).agg(F.count_distinct("job_id").alias("recurrence_count"))
 
 
 def job_link(config: ReportConfig) -> F.Column:
@@ -47,8 +51,9 @@ def job_link(config: ReportConfig) -> F.Column:
 def jobs_report(jobs: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """The per-job report over a job log DataFrame."""
     kept = scoped_jobs(jobs, config)
-    counts = query_recurrence_counts(kept).withColumnRenamed("query", "_recurring_text")
-    joined = kept.join(counts, kept["query"].eqNullSafe(counts["_recurring_text"]), "left")
+    counts = query_recurrence_counts(kept).withColumnRenamed("text_key", "_recurring_key")
+    keyed = kept.withColumn("_key", text_key())
+    joined = keyed.join(counts, keyed["_key"].eqNullSafe(counts["_recurring_key"]), "left")
     return joined.select(
         "project_id",
         "user_email",
