@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.llm import decontamination, near_duplicates, piece_tokens, quality_rules, repeated_passages
 from ledgerlens.llm.storage import saved
@@ -25,8 +26,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cuts out passages that an earlier document holds too."""
-    return repeated_passages.without_repeated_passages(docs)
+    """Cuts out passages that an earlier document holds too, and counts the characters left."""
+    cut = repeated_passages.without_repeated_passages(docs)
+    return cut.withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
