@@ -123,7 +123,9 @@ def missing_table_reads(table_storage: DataFrame, jobs: DataFrame,
     """Tables read by queries that have no row at all in the storage snapshot.
 
     ``table_storage`` should hold every region: a table stored anywhere is
-    not missing.
+    not missing.  The missing tables are found among the distinct names
+    first, so only reads of those tables are shuffled, however many reads
+    the tables that exist have.
     """
     reads = successful_user_queries(scoped_jobs(jobs, config))
     refs = complete_references(
@@ -133,8 +135,8 @@ def missing_table_reads(table_storage: DataFrame, jobs: DataFrame,
         "referenced_table_id": "table_id",
     })
     stored = _storage_keys(table_storage).select(*TABLE_KEY).distinct()
-    missing = refs.join(stored, TABLE_KEY, "left_anti")
-    return missing.groupBy(*TABLE_KEY).agg(
+    missing = refs.select(*TABLE_KEY).distinct().join(stored, TABLE_KEY, "left_anti")
+    return refs.join(missing, TABLE_KEY, "left_semi").groupBy(*TABLE_KEY).agg(
         F.count_distinct("job_project_id", "job_id").alias("reading_jobs"),
         F.count_distinct("user_email").alias("users"),
         F.max("creation_time").alias("last_read"),

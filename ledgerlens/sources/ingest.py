@@ -6,7 +6,8 @@ source with an ``availableNow`` trigger picks up only files it has not seen
 table partitioned by region and day and invalid rows, with the rule they
 broke, to a quarantine table.  Every stored row carries its fingerprint, and
 a batch only appends fingerprints its partitions do not hold yet, so exact
-repeats are kept once and a batch replayed after a crash adds nothing.
+repeats are kept once and a batch replayed after a crash adds nothing.  Only
+the days and regions that occur in the batch are read for that comparison.
 
 ``ingest_storage_snapshot`` replaces a whole snapshot: it writes the new
 snapshot into a fresh version folder and then points the catalog table at
@@ -56,18 +57,23 @@ def job_log_rules(config: ReportConfig) -> list[tuple[str, Column]]:
     ]
 
 
-def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None where nothing has been written yet."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def _append_new(batch: DataFrame, path: str, partition_by: list[str]) -> None:
     """Append rows whose fingerprint the table at ``path`` does not hold yet."""
-    stored = _read_if_present(batch.sparkSession, path)
+    stored = read_if_present(batch.sparkSession, path)
     fresh = batch.dropDuplicates([ROW_FINGERPRINT])
     if stored is not None:
+        for column in partition_by:  # literal values, so that only these partitions are listed and read
+            stored = stored.where(F.col(column).isin([r[0] for r in batch.select(column).distinct().collect()]))
         fresh = fresh.join(stored.select(*partition_by, ROW_FINGERPRINT), [*partition_by, ROW_FINGERPRINT],
                            "left_anti")
     fresh.write.mode("append").partitionBy(*partition_by).parquet(path)
@@ -100,13 +106,14 @@ def ingest_job_log(spark: SparkSession, incoming: str, paths: IngestPaths,
         checked = batch.withColumns({
             FAILED_RULE: first_failed_rule(rules),
             ROW_FINGERPRINT: row_fingerprint(batch),
-        })
+        }).persist()
         valid = checked.where(F.col(FAILED_RULE).isNull()).drop(FAILED_RULE).withColumn(
             "creation_date", creation_date(F.col("creation_time"))
         )
         _append_new(valid, paths.table, ["region", "creation_date"])
         invalid = checked.where(F.col(FAILED_RULE).isNotNull())
         _append_new(invalid, paths.quarantine, [FAILED_RULE])
+        checked.unpersist()
 
     query = (
         spark.readStream.schema(schema_of("jobs")).parquet(incoming)
@@ -169,6 +176,15 @@ def publish_version(df: DataFrame, table: str, location: str) -> DataFrame:
     return spark.table(table)
 
 
+def append_piece(df: DataFrame, table: str, versions: str) -> None:
+    """Add the rows of ``df`` to catalog table ``table``, which is created under ``versions`` if missing."""
+    spark = df.sparkSession
+    if spark.catalog.tableExists(table):
+        df.select(*spark.table(table).columns).write.insertInto(table)
+    else:
+        publish_version(df, table, f"{versions.rstrip('/')}/{uuid.uuid4().hex}")
+
+
 def ingest_storage_snapshot(spark: SparkSession, files: str, table: str, versions: str) -> DataFrame:
     """Validate a storage snapshot and replace ``table`` with it.
 

@@ -6,11 +6,15 @@ export twice, or an older export after a newer one, changes nothing.  The
 choice is a ``max`` over a struct whose leading fields encode the order, a
 mergeable aggregate with no per-key window.
 
-A merge reads the current version of the state table and the new rows and
-writes the merged state as a new version, then moves the catalog table to
-it (see :func:`ledgerlens.sources.ingest.publish_version`).  Each job's
-state also keeps the fingerprints of the snapshots it has seen, so counting
-distinct snapshots stays exact across repeated and overlapping exports.
+The job-state table is far larger than one export, so an upsert only appends
+the export's merged snapshots, and readers merge the pieces per job;
+``compact_job_state`` folds them into one row per job from time to time.
+Each job's state also keeps the fingerprints of the snapshots it has seen, so
+counting distinct snapshots stays exact across repeated and overlapping exports.
+
+Recommendations are few: their merge writes the whole merged table as a new
+version and moves the catalog table to it
+(see :func:`ledgerlens.sources.ingest.publish_version`).
 """
 
 from __future__ import annotations
@@ -23,7 +27,7 @@ from pyspark.sql import functions as F
 from ledgerlens.config import DEFAULT_CONFIG, ReportConfig
 from ledgerlens.operators.rows import ROW_FINGERPRINT, row_fingerprint
 from ledgerlens.session import checkpoint_root, prepare
-from ledgerlens.sources.ingest import publish_version
+from ledgerlens.sources.ingest import append_piece, publish_version
 from ledgerlens.sources.tables import read_jobs, read_recommendations
 
 JOB_KEY = ["project_id", "job_id"]
@@ -62,12 +66,9 @@ def job_snapshots(jobs: DataFrame) -> DataFrame:
     )
 
 
-def merge_job_snapshots(*states: DataFrame) -> DataFrame:
-    """Merge per-job states (choice, seen); associative and idempotent."""
-    union = states[0]
-    for other in states[1:]:
-        union = union.unionByName(other)
-    return union.groupBy(*JOB_KEY).agg(
+def merge_job_snapshots(pieces: DataFrame) -> DataFrame:
+    """One state (choice, seen) per job from several; associative and idempotent."""
+    return pieces.groupBy(*JOB_KEY).agg(
         F.max("choice").alias("choice"), F.array_distinct(F.flatten(F.collect_list("seen"))).alias("seen"),
     )
 
@@ -89,21 +90,19 @@ def latest_job_state(jobs: DataFrame) -> DataFrame:
     return job_state_view(job_snapshots(jobs))
 
 
-def upsert_job_state(jobs: DataFrame, table: str, versions: str) -> DataFrame:
-    """Merge new job log rows into the job-state table (one row per job)."""
-    spark = jobs.sparkSession
-    fresh = job_snapshots(jobs)
-    if spark.catalog.tableExists(table):
-        merged = merge_job_snapshots(spark.table(table).select(*JOB_KEY, "choice", "seen"), fresh)
-    else:
-        merged = fresh
-    location = f"{versions.rstrip('/')}/{uuid.uuid4().hex}"
-    return publish_version(merged, table, location)
+def upsert_job_state(jobs: DataFrame, table: str, versions: str) -> None:
+    """Add new job log rows to the job-state table; applying them again changes nothing."""
+    append_piece(job_snapshots(jobs), table, versions)
+
+
+def compact_job_state(spark: SparkSession, table: str, versions: str) -> None:
+    """Rewrite the job-state table with one row per job, as a new version."""
+    publish_version(merge_job_snapshots(spark.table(table)), table, f"{versions.rstrip('/')}/{uuid.uuid4().hex}")
 
 
 def read_job_state(spark: SparkSession, table: str) -> DataFrame:
     """Current state per job from the job-state table."""
-    return job_state_view(spark.table(table))
+    return job_state_view(merge_job_snapshots(spark.table(table)))
 
 
 def run_latest_job_state(spark: SparkSession, export_dir: str, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -8,23 +8,27 @@ twice.
 * Counting reports (daily cost, quota use, sketched active users) are
   streaming aggregations in update mode without a watermark: late rows are
   never dropped, the aggregation state lives in the checkpoint's state
-  store, and every batch's updated groups are upserted into a table keyed by
-  the group.  A replayed batch recomputes the same values from the same
-  state version, so the upsert is idempotent.
-* The job-state stream merges each batch into the job-state table with the
-  associative, idempotent job-state merge.
+  store, and every batch appends its updated groups.  The result is a view
+  that shows the newest rows of each group.  A replayed batch recomputes the
+  same values from the same state version, and its rows take the place of
+  those of the first attempt.
+* The job-state stream appends each batch's merged snapshots to the job-state
+  table, whose merge is associative and idempotent.
 * The session stream stores each distinct job row once and rebuilds the
   sessions of the users a batch touched, so rows arriving late join or
   split sessions exactly as if they had come in order.
+
+A batch so writes what it changed, not the whole result.  Every
+COMPACT_EVERY batches the superseded rows are folded away.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,14 +41,16 @@ from ledgerlens.plans.job_activity import sessions_of
 from ledgerlens.plans.quota_report import quota_report
 from ledgerlens.schemas import schema_of
 from ledgerlens.session import checkpoint_root, prepare
-from ledgerlens.sources.ingest import publish_version
+from ledgerlens.sources.ingest import append_piece, publish_version, read_if_present
 from ledgerlens.sources.tables import scoped_jobs
-from ledgerlens.sources.upsert import read_job_state, upsert_job_state
+from ledgerlens.sources.upsert import compact_job_state, read_job_state, upsert_job_state
+
+COMPACT_EVERY = 50
 
 
 @dataclass(frozen=True)
 class StreamTarget:
-    """A result table with the folders for its versions and stream progress."""
+    """A result table or view with the folders for its data and stream progress."""
 
     table: str
     versions: str
@@ -65,31 +71,34 @@ def job_log_stream(spark: SparkSession, incoming: str, files_per_batch: int | No
     return reader.parquet(incoming)
 
 
-def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+def _updates_of(target: StreamTarget) -> str:
+    return f"{target.table}_updates"
+
+
+def _newest_rows(target: StreamTarget, keys: list[str], columns: list[str]) -> str:
+    """SQL for the rows that the last write of each key left."""
+    same = " AND ".join(f"u.{c} <=> n.{c}" for c in [*keys, "_version"])
+    return f"""
+        SELECT {", ".join(f"u.{c}" for c in columns)}
+        FROM {_updates_of(target)} u
+        JOIN (SELECT {", ".join(keys)}, max(_version) AS _version FROM {_updates_of(target)} GROUP BY ALL) n
+        ON {same}"""
 
 
-def upsert_rows(updates: DataFrame, table: str, versions: str, keys: list[str]) -> None:
-    """Replace the rows of ``table`` whose keys appear in ``updates``.
+def upsert_rows(updates: DataFrame, batch_id: int, target: StreamTarget, keys: list[str]) -> None:
+    """Replace all rows of ``target`` whose keys appear in ``updates``.
 
-    Keys match NULL-safely.  The merged table is written as a new version
-    and the catalog table moves to it in one step.
+    Keys match NULL-safely.  Only ``updates`` is written, under a version that
+    orders batches, and attempts at the same batch by time.
     """
     spark = updates.sparkSession
-    if spark.catalog.tableExists(table):
-        current = spark.table(table).select(*updates.columns)
-        kept = current.alias("c").join(
-            updates.select(*keys).alias("u"),
-            [F.col(f"c.{k}").eqNullSafe(F.col(f"u.{k}")) for k in keys],
-            "left_anti",
-        )
-        merged = kept.unionByName(updates)
-    else:
-        merged = updates
-    publish_version(merged, table, f"{versions}/{uuid.uuid4().hex}")
+    version = F.struct(F.lit(batch_id).cast("bigint").alias("batch"), F.lit(time.time_ns()).alias("written"))
+    append_piece(updates.withColumn("_version", version), _updates_of(target), target.versions)
+    if not spark.catalog.tableExists(target.table):
+        spark.sql(f"CREATE VIEW {target.table} AS {_newest_rows(target, keys, updates.columns)}")
+    if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+        newest = spark.sql(_newest_rows(target, keys, [*updates.columns, "_version"]))
+        publish_version(newest, _updates_of(target), f"{target.versions}/{uuid.uuid4().hex}")
 
 
 def _run_until_caught_up(stream: DataFrame, target: StreamTarget,
@@ -102,6 +111,11 @@ def _run_until_caught_up(stream: DataFrame, target: StreamTarget,
         .start()
     )
     query.awaitTermination()
+    # Batches ran in a session of their own; this one may remember older files.
+    spark = stream.sparkSession
+    for table in (_updates_of(target), target.table):
+        if spark.catalog.tableExists(table):
+            spark.catalog.refreshTable(table)
 
 
 def stream_cost_by_project_day(spark: SparkSession, incoming: str, target: StreamTarget,
@@ -120,7 +134,7 @@ def stream_cost_by_project_day(spark: SparkSession, incoming: str, target: Strea
             F.col("_bytes").cast("bigint").alias("bytes_billed"),
             (F.col("_bytes").cast("double") / F.lit(TIB) * F.lit(config.query_price_per_tib)).alias("est_cost_usd"),
         )
-        upsert_rows(rows, target.table, target.versions, ["project_id", "creation_date"])
+        upsert_rows(rows, batch_id, target, ["project_id", "creation_date"])
 
     _run_until_caught_up(totals, target, handle, mode="update")
 
@@ -140,7 +154,7 @@ def stream_quota_usage(spark: SparkSession, incoming: str, target: StreamTarget,
     quotas = quota_report(job_log_stream(spark, incoming, files_per_batch), config)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert_rows(batch, target.table, target.versions, QUOTA_KEYS)
+        upsert_rows(batch, batch_id, target, QUOTA_KEYS)
 
     _run_until_caught_up(quotas, target, handle, mode="update")
 
@@ -167,7 +181,7 @@ def stream_approx_active_users(spark: SparkSession, incoming: str, target: Strea
             F.hll_sketch_estimate("_users").alias("users"),
             F.hll_sketch_estimate("_shapes").alias("query_shapes"),
         )
-        upsert_rows(estimates, target.table, target.versions, ["project_id", "creation_date"])
+        upsert_rows(estimates, batch_id, target, ["project_id", "creation_date"])
 
     _run_until_caught_up(sketches, target, handle, mode="update")
 
@@ -179,6 +193,8 @@ def stream_job_state(spark: SparkSession, incoming: str, target: StreamTarget,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         upsert_job_state(batch, target.table, target.versions)
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            compact_job_state(batch.sparkSession, target.table, target.versions)
 
     _run_until_caught_up(job_log_stream(spark, incoming, files_per_batch), target, handle)
 
@@ -204,7 +220,7 @@ def stream_user_sessions(spark: SparkSession, incoming: str, target: StreamTarge
         fresh = rows.select(*SESSION_EVENT_COLUMNS, row_fingerprint(rows).alias(ROW_FINGERPRINT)).dropDuplicates(
             [ROW_FINGERPRINT]
         )
-        stored = _read_if_present(spark, events_path)
+        stored = read_if_present(spark, events_path)
         if stored is not None:
             earlier = stored.where(F.col("batch_id") != F.lit(batch_id)).select(ROW_FINGERPRINT)
             fresh = fresh.join(earlier, ROW_FINGERPRINT, "left_anti")
@@ -212,20 +228,11 @@ def stream_user_sessions(spark: SparkSession, incoming: str, target: StreamTarge
         fresh.write.mode("overwrite").parquet(batch_events)
         touched = spark.read.parquet(batch_events).select("user_email").distinct()
         events = spark.read.parquet(events_path).join(touched, "user_email", "left_semi")
-        sessions = sessions_of(events, config, gap_minutes)
-        _replace_users(sessions, target, touched)
+        upsert_rows(sessions_of(events, config, gap_minutes), batch_id, target, ["user_email"])
 
     _run_until_caught_up(job_log_stream(spark, incoming, files_per_batch), target, handle)
 
 
-def _replace_users(sessions: DataFrame, target: StreamTarget, users: DataFrame) -> None:
-    spark = sessions.sparkSession
-    if spark.catalog.tableExists(target.table):
-        kept = spark.table(target.table).select(*sessions.columns).join(users, "user_email", "left_anti")
-        sessions = kept.unionByName(sessions)
-    publish_version(sessions, target.table, f"{target.versions}/{uuid.uuid4().hex}")
-
-
 def _incoming(export_dir: str) -> str:
     return f"{export_dir.rstrip('/')}/jobs*.parquet"
 

@@ -14,6 +14,7 @@ from ledgerlens.plans.job_costs import cost_by_project_day
 from ledgerlens.plans.quota_report import quota_report
 from ledgerlens.sources.tables import read_jobs
 from ledgerlens.sources.upsert import latest_job_state, read_job_state
+from ledgerlens.streaming import jobs as streaming_jobs
 from ledgerlens.streaming.jobs import (
     StreamTarget,
     stream_approx_active_users,
@@ -43,6 +44,12 @@ def _land(spark, folder, part):
     spark.read.parquet(f"{folder}/staged/{part}").coalesce(1).write.parquet(f"{folder}/incoming/file-{part}")
 
 
+@pytest.fixture(params=[50, 2], ids=["appended", "compacted"])
+def compact_every(request, monkeypatch):
+    """Streams of four batches that never, or twice, fold superseded rows away."""
+    monkeypatch.setattr(streaming_jobs, "COMPACT_EVERY", request.param)
+
+
 def _run_in_two_halves(spark, folder, start):
     target = StreamTarget.fresh(spark, f"test_{uuid.uuid4().hex[:6]}")
     incoming = f"{folder}/incoming/*"
@@ -70,13 +77,13 @@ def test_stream_quota_equals_batch(spark, arriving):
     assert _rows(spark.table(target.table)) == _rows(quota_report(jobs))
 
 
-def test_stream_job_state_equals_batch(spark, arriving):
+def test_stream_job_state_equals_batch(spark, arriving, compact_every):
     folder, jobs = arriving
     target = _run_in_two_halves(spark, folder, lambda i, t: stream_job_state(spark, i, t, files_per_batch=1))
     assert _rows(read_job_state(spark, target.table)) == _rows(latest_job_state(jobs))
 
 
-def test_stream_sessions_equal_batch(spark, arriving):
+def test_stream_sessions_equal_batch(spark, arriving, compact_every):
     folder, jobs = arriving
     target = _run_in_two_halves(spark, folder, lambda i, t: stream_user_sessions(spark, i, t, files_per_batch=1))
     assert _rows(spark.table(target.table)) == _rows(user_sessions(jobs))
