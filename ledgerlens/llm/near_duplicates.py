@@ -149,7 +149,7 @@ def _star_pairs(located: DataFrame, tried: DataFrame | None, turn: int) -> DataF
     return offers.select("a", "b").distinct().join(tried, ["a", "b"], "left_anti")
 
 
-def _common_members(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+def common_members(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     """Size of the intersection of every set on the left with every set on the right."""
     shared = np.intersect1d(np.concatenate(left), np.concatenate(right))
     common = np.zeros((len(left), len(right)), dtype=np.float32)
@@ -194,7 +194,7 @@ def _remaining_links(located: DataFrame, sets: DataFrame, percent: int) -> DataF
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         left, right = rows[rows["block"] == rows["block"].min()], rows[rows["block"] == rows["block"].max()]
-        common = _common_members(list(left["members"]), list(right["members"]))
+        common = common_members(list(left["members"]), list(right["members"]))
         sizes = [side["members"].map(len).to_numpy() for side in (left, right)]
         linked = 100 * common >= percent * (sizes[0][:, None] + sizes[1] - common)
         for column, same in (("component", False), ("group", True)):

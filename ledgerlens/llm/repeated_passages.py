@@ -8,7 +8,9 @@ a paragraph that both documents cut in the same way.
 
 Equal paragraphs form a class.  Classes that may be near copies of each
 other meet through MinHash bands over their 5-word shingles, are verified by
-exact Jaccard index and joined into components.  Of every component the
+exact Jaccard index and joined into components.  The members of a bucket are
+first compared with one centre; those that are then still apart are compared
+with each other, block by block.  Of every component the
 first paragraph, by doc_id and place, is kept; its copies in other documents go.
 """
 
@@ -17,11 +19,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import connected_components
+from ledgerlens.llm.near_duplicates import BLOCK, common_members
 from ledgerlens.llm.storage import saved
 from ledgerlens.llm.text_arrays import (
     NOT_SPACE,
@@ -112,28 +116,73 @@ def _paragraphs(documents: DataFrame, with_shingles: bool) -> DataFrame:
 
 
 def _candidates(paragraphs: DataFrame) -> DataFrame:
-    """Pairs (a, b) of different classes that share a band; b is the bucket's smallest."""
+    """Rows (bucket, a, b): the classes a of every shared bucket, beside its smallest, b."""
     members = paragraphs.select("paragraph", "doc_id", F.explode(F.array(*[f"band{b}" for b in range(BANDS)])).alias("bucket"))
     # Nearly all buckets have one class, or paragraphs of one document that
     # overlap; they are gone before anything is joined back.
     centres = members.groupBy("bucket").agg(
         F.min("paragraph").alias("b"), F.max("paragraph").alias("last"), F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"),
     ).where("b <> last and first_doc <> last_doc").select("bucket", "b")
-    return members.select("bucket", "paragraph").join(centres, "bucket").where("paragraph <> b").select(F.col("paragraph").alias("a"), "b").distinct()
+    return members.select("bucket", "paragraph").join(centres, "bucket").where("paragraph <> b").select("bucket", F.col("paragraph").alias("a"), "b").distinct()
 
 
-def _near_classes(documents: DataFrame, pairs: DataFrame, classes: DataFrame) -> DataFrame:
-    """The pairs whose exact Jaccard index reaches the threshold."""
+def _shingle_sets(documents: DataFrame, classes: DataFrame) -> DataFrame:
+    """Rows (paragraph, members) of the classes that share a bucket with another."""
     wanted = classes.where("paired").select("paragraph", "first.doc_id")
     texts = documents.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
-    sets = saved(_paragraphs(texts, True).join(wanted, ["paragraph", "doc_id"]).groupBy("paragraph").agg(
-        F.array_distinct(F.first("members")).alias("members")))
+    return _paragraphs(texts, True).join(wanted, ["paragraph", "doc_id"]).groupBy("paragraph").agg(
+        F.array_distinct(F.first("members")).alias("members"))
+
+
+def _near_classes(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs whose exact Jaccard index reaches the threshold."""
     common = F.size(F.array_intersect("members_a", "members_b"))
     return pairs.join(sets.select(F.col("paragraph").alias("a"), F.col("members").alias("members_a")), "a").join(
         sets.select(F.col("paragraph").alias("b"), F.col("members").alias("members_b")), "b"
     ).where(100 * common >= SIMILARITY_PERCENT * (F.size("members_a") + F.size("members_b") - common)).select("a", "b")
 
 
+def _remaining_classes(candidates: DataFrame, components: DataFrame, sets: DataFrame) -> DataFrame:
+    """Every near pair (a, b) of one bucket that its centre has not brought together.
+
+    Small buckets share tiles; a large one is cut into blocks, and each two
+    blocks make a tile.  No pair but a link ever becomes a row.
+    """
+    located = candidates.join(components, candidates["a"] == components["node"], "left").select(
+        "bucket", F.col("a").alias("paragraph"), F.coalesce("component", "a").alias("component"))
+    spread = saved(located.groupBy("bucket").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size")
+    ).where("low <> high").select("bucket", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"), "size"))
+    tiles = max(1, (spread.agg(F.sum("size")).first()[0] or 0) // BLOCK)
+    tiled = located.join(spread, "bucket").join(sets, "paragraph").select(
+        "bucket", "paragraph", "component", "members", "blocks",
+        F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("bucket"), F.lit(tiles))).otherwise(F.col("bucket")).alias("tile"),
+        F.pmod(F.xxhash64("paragraph"), F.col("blocks")).cast("int").alias("block"),
+    ).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        left, right = rows[rows["block"] == rows["block"].min()], rows[rows["block"] == rows["block"].max()]
+        common = common_members(list(left["members"]), list(right["members"]))
+        sizes = [side["members"].map(len).to_numpy() for side in (left, right)]
+        linked = 100 * common >= SIMILARITY_PERCENT * (sizes[0][:, None] + sizes[1] - common)
+        for column, same in (("component", False), ("bucket", True)):
+            linked &= (left[column].to_numpy()[:, None] == right[column].to_numpy()) == same
+        a, b = np.nonzero(linked)
+        return pd.DataFrame({"a": left["paragraph"].to_numpy()[a], "b": right["paragraph"].to_numpy()[b]})
+
+    return tiled.groupBy("tile", F.col("blocks") == 1, F.least("block", "other"), F.greatest("block", "other")).applyInPandas(
+        compare, "a long, b long")
+
+
+def _near_components(documents: DataFrame, candidates: DataFrame, classes: DataFrame) -> DataFrame:
+    """Rows (node, component) of the classes that have near copies."""
+    sets = saved(_shingle_sets(documents, classes))
+    components = saved(connected_components(saved(_near_classes(candidates.select("a", "b").distinct(), sets))))
+    rest = saved(_remaining_classes(candidates, components, sets))
+    # A component's links to its first member stand for all links found before.
+    return components if rest.isEmpty() else connected_components(components.toDF("a", "b").union(rest))
+
+
 def repeated_passages(documents: DataFrame) -> DataFrame:
     """Rows (doc_id, first_word, n_words, kept_doc_id): passages to remove and who keeps them.
 
@@ -146,12 +195,12 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     """
     documents = documents.select("doc_id", "text").where("doc_id is not null")
     paragraphs = saved(_paragraphs(documents, False))
-    pairs = saved(_candidates(paragraphs))
-    paired = pairs.select(F.col("a").alias("paragraph")).union(pairs.select("b")).distinct().withColumn("paired", F.lit(True))
+    candidates = saved(_candidates(paragraphs))
+    paired = candidates.select(F.col("a").alias("paragraph")).union(candidates.select("b")).distinct().withColumn("paired", F.lit(True))
     classes = saved(paragraphs.groupBy("paragraph").agg(
         F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last_doc")
     ).join(paired, "paragraph", "left").where("paired or last_doc <> first.doc_id"))
-    components = connected_components(saved(_near_classes(documents, pairs, classes)))
+    components = _near_components(documents, candidates, classes)
     grouped = classes.join(components, classes["paragraph"] == components["node"], "left").select(
         "paragraph", "first", "last_doc", "component")
     exact = grouped.where("component is null and last_doc <> first.doc_id").select("paragraph", F.col("first").alias("kept"))

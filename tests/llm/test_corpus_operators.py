@@ -80,7 +80,7 @@ def test_leftover_links_come_from_full_sets(spark):
     rng = np.random.default_rng(1)
     left, right = ([np.unique(rng.integers(0, 9000, n)) for n in (5000, 40, 1)] for _ in range(2))
     want = [[len(set(a.tolist()) & set(b.tolist())) for b in right] for a in left]
-    assert near_duplicates._common_members(left, right).tolist() == want
+    assert near_duplicates.common_members(left, right).tolist() == want
 
 
 def test_repeated_passages_are_cut_and_clean_text_is_left(spark):
@@ -98,6 +98,16 @@ def test_repeated_passages_are_cut_and_clean_text_is_left(spark):
     assert not any(passages[i % 40] in after[i] for i in range(40, 120))
 
 
+def test_near_copied_passages_meet_in_crowded_buckets(spark):
+    """A frequent phrase fills the buckets of two near copies with unrelated passages."""
+    rng = random.Random(3)  # every bucket the copies share has an unrelated centre
+    passage = _text(rng, 20).split()
+    rows = [(i, " ".join(_text(rng, 2).split() + passage[2:18] + _text(rng, 2).split())) for i in range(300)]
+    rows += [(1000, " ".join(passage)), (1001, " ".join(passage[:-1] + ["changed"]))]
+    found = repeated_passages.repeated_passages(_documents(spark, rows)).collect()
+    assert [(r["doc_id"], r["kept_doc_id"]) for r in found] == [(1001, 1000)]
+
+
 @pytest.mark.parametrize("short", [False, True])
 def test_benchmark_overlap_matches_brute_force(spark, short):
     rng = random.Random(7)
