@@ -75,12 +75,14 @@ def _anchors(words: Words) -> np.ndarray:
     least = _rolling(padded, width, np.minimum)
     least[least == np.iinfo(np.uint64).max] = 0
     chosen = np.flatnonzero(_rolling(least, width, np.maximum)[at - width + 1] == order)
-    # Looping text has its smallest hash everywhere; one anchor per paragraph length is enough.
+    # Looping text has the same paragraph at anchor after anchor; its first, its last and
+    # one per paragraph length are enough.
+    paragraph = run_hashes(words.hashes, places[chosen], places[chosen] + PARAGRAPH_WORDS)
     same = np.zeros(chosen.size, dtype=bool)
-    same[1:] = (order[chosen[1:]] == order[chosen[:-1]]) & (np.diff(at[chosen]) < width)
+    same[1:] = (paragraph[1:] == paragraph[:-1]) & (np.diff(at[chosen]) < width)
     head = np.maximum.accumulate(np.where(same, 0, np.arange(chosen.size)))
     step = (chosen - chosen[head]) // PARAGRAPH_WORDS
-    return places[chosen[~same | (step != np.concatenate(([-1], step[:-1])))]]
+    return places[chosen[~same | ~np.append(same[1:], False) | (step != np.concatenate(([-1], step[:-1])))]]
 
 
 def _paragraph_shingles(words: Words, anchors: np.ndarray) -> np.ndarray:

@@ -108,6 +108,23 @@ def test_near_copied_passages_meet_in_crowded_buckets(spark):
     assert [(r["doc_id"], r["kept_doc_id"]) for r in found] == [(1001, 1000)]
 
 
+def test_shared_runs_have_a_common_paragraph_after_a_repeated_phrase():
+    import numpy as np
+    import pyarrow as pa
+
+    rng = random.Random(9)
+    for _ in range(400):
+        phrase = _text(rng, 5)
+        run = f"{phrase} {_text(rng, 10)} {phrase} {_text(rng, 30)}"
+        texts = pa.array([f"{_text(rng, 40)} {phrase} {_text(rng, 5)} {run} {_text(rng, 50)}", f"{_text(rng, 50)} {run} {_text(rng, 50)}"])
+        words = repeated_passages.find_words(texts, repeated_passages.NOT_SPACE)
+        places = repeated_passages._anchors(words)
+        inside = [set((places[places // 150 == i] - 150 * i - 50).tolist()) & set(range(31)) for i in range(2)]
+        assert inside[0] & inside[1]
+    loop = repeated_passages.find_words(pa.array(["a " * 30000]), repeated_passages.NOT_SPACE)
+    assert np.diff(repeated_passages._anchors(loop)).mean() > 19
+
+
 @pytest.mark.parametrize("short", [False, True])
 def test_benchmark_overlap_matches_brute_force(spark, short):
     rng = random.Random(7)
