@@ -44,9 +44,9 @@ PASSAGE_WORDS = 50
 PARAGRAPH_WORDS = 20
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
-# A pair at the threshold meets with probability 92 %, and a passage usually has
-# several paragraphs; paragraphs with a single shingle in common seldom meet.
-BANDS = 3
+# A pair at the threshold meets with probability 99.3 %, as a short passage may have
+# only one paragraph; paragraphs with a single shingle in common seldom meet.
+BANDS = 6
 BAND_ROWS = 2
 
 

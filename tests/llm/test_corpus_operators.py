@@ -125,6 +125,11 @@ def test_shared_runs_have_a_common_paragraph_after_a_repeated_phrase():
     assert np.diff(repeated_passages._anchors(loop)).mean() > 19
 
 
+def test_paragraphs_at_the_threshold_share_a_bucket():
+    agree = (repeated_passages.SIMILARITY_PERCENT / 100) ** repeated_passages.BAND_ROWS
+    assert 1 - (1 - agree) ** repeated_passages.BANDS >= 0.99
+
+
 @pytest.mark.parametrize("short", [False, True])
 def test_benchmark_overlap_matches_brute_force(spark, short):
     rng = random.Random(7)
