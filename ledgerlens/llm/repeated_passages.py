@@ -11,7 +11,8 @@ other meet through MinHash bands over their 5-word shingles, are verified by
 exact Jaccard index and joined into components.  The members of a bucket are
 first compared with one centre; those that are then still apart are compared
 with each other, block by block.  Of every component the
-first paragraph, by doc_id and place, is kept; its copies in other documents go.
+first paragraph, by doc_id and place, is kept; its copies in other documents go,
+with the words on either side that an earlier document has there too.
 """
 
 from __future__ import annotations
@@ -48,6 +49,7 @@ SIMILARITY_PERCENT = 75
 # only one paragraph; paragraphs with a single shingle in common seldom meet.
 BANDS = 6
 BAND_ROWS = 2
+SIDE_WORDS = PASSAGE_WORDS - PARAGRAPH_WORDS
 
 
 def _rolling(values: np.ndarray, width: int, smaller: np.ufunc) -> np.ndarray:
@@ -129,19 +131,24 @@ def _candidates(paragraphs: DataFrame) -> DataFrame:
 
 
 def _shingle_sets(documents: DataFrame, classes: DataFrame) -> DataFrame:
-    """Rows (paragraph, members) of the classes that share a bucket with another."""
-    wanted = classes.where("paired").select("paragraph", "first.doc_id")
+    """Rows (paragraph, members, home) of the classes that share a bucket with another.
+
+    Classes have the same ``home`` only if one document has all of both: these
+    are paragraphs that overlap or repeat inside it, not copies.
+    """
+    home = F.when(F.col("first.doc_id") == F.col("last_doc"), F.xxhash64("last_doc")).otherwise(F.xxhash64("paragraph", F.lit(1)))
+    wanted = classes.where("paired").select("paragraph", "first.doc_id", home.alias("home"))
     texts = documents.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
     return _paragraphs(texts, True).join(wanted, ["paragraph", "doc_id"]).groupBy("paragraph").agg(
-        F.array_distinct(F.first("members")).alias("members"))
+        F.array_distinct(F.first("members")).alias("members"), F.first("home").alias("home"))
 
 
 def _near_classes(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs whose exact Jaccard index reaches the threshold."""
     common = F.size(F.array_intersect("members_a", "members_b"))
-    return pairs.join(sets.select(F.col("paragraph").alias("a"), F.col("members").alias("members_a")), "a").join(
-        sets.select(F.col("paragraph").alias("b"), F.col("members").alias("members_b")), "b"
-    ).where(100 * common >= SIMILARITY_PERCENT * (F.size("members_a") + F.size("members_b") - common)).select("a", "b")
+    return pairs.join(sets.select(F.col("paragraph").alias("a"), F.col("members").alias("members_a"), F.col("home").alias("home_a")), "a").join(
+        sets.select(F.col("paragraph").alias("b"), F.col("members").alias("members_b"), F.col("home").alias("home_b")), "b"
+    ).where("home_a <> home_b").where(100 * common >= SIMILARITY_PERCENT * (F.size("members_a") + F.size("members_b") - common)).select("a", "b")
 
 
 def _remaining_classes(candidates: DataFrame, components: DataFrame, sets: DataFrame) -> DataFrame:
@@ -157,7 +164,7 @@ def _remaining_classes(candidates: DataFrame, components: DataFrame, sets: DataF
     ).where("low <> high").select("bucket", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"), "size"))
     tiles = max(1, (spread.agg(F.sum("size")).first()[0] or 0) // BLOCK)
     tiled = located.join(spread, "bucket").join(sets, "paragraph").select(
-        "bucket", "paragraph", "component", "members", "blocks",
+        "bucket", "paragraph", "component", "members", "home", "blocks",
         F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("bucket"), F.lit(tiles))).otherwise(F.col("bucket")).alias("tile"),
         F.pmod(F.xxhash64("paragraph"), F.col("blocks")).cast("int").alias("block"),
     ).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -167,7 +174,7 @@ def _remaining_classes(candidates: DataFrame, components: DataFrame, sets: DataF
         common = common_members(list(left["members"]), list(right["members"]))
         sizes = [side["members"].map(len).to_numpy() for side in (left, right)]
         linked = 100 * common >= SIMILARITY_PERCENT * (sizes[0][:, None] + sizes[1] - common)
-        for column, same in (("component", False), ("bucket", True)):
+        for column, same in (("component", False), ("home", False), ("bucket", True)):
             linked &= (left[column].to_numpy()[:, None] == right[column].to_numpy()) == same
         a, b = np.nonzero(linked)
         return pd.DataFrame({"a": left["paragraph"].to_numpy()[a], "b": right["paragraph"].to_numpy()[b]})
@@ -185,12 +192,52 @@ def _near_components(documents: DataFrame, candidates: DataFrame, classes: DataF
     return components if rest.isEmpty() else connected_components(components.toDF("a", "b").union(rest))
 
 
+def _shared_sides(documents: DataFrame, located: DataFrame, ends: DataFrame) -> DataFrame:
+    """Rows (doc_id, at, before, after): words beside a paragraph that an earlier document shares.
+
+    ``ends`` has the kept paragraphs (kept) whose copies are to be looked at, and on which side.
+    A shared run has an anchor within SIDE_WORDS of either end, so no more
+    words are looked at.  Every length has a hash of its own, whose smallest
+    doc_id tells whether an earlier document has the same words there.
+    """
+    places = located.join(ends, "kept").groupBy("doc_id").agg(
+        F.collect_set(F.struct("at", "side", "paragraph", F.xxhash64("kept").alias("group"))).alias("places"))
+
+    def convert(batch: pa.RecordBatch) -> Iterator[dict]:
+        words = find_words(batch.column("text"), NOT_SPACE)
+        lists = batch.column("places")
+        at, side, paragraph, group = (c.to_numpy() for c in lists.flatten().flatten())
+        row = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+        first = words.bounds[row] + at
+        # Rows that share a doc_id may have another text at the place.
+        here = np.flatnonzero(first + PARAGRAPH_WORDS <= words.bounds[row + 1])
+        here = here[run_hashes(words.hashes, first[here], first[here] + PARAGRAPH_WORDS).view(np.int64) == paragraph[here]]
+        size = np.tile(np.arange(1, SIDE_WORDS + 1), here.size)
+        here = np.repeat(here, SIDE_WORDS)
+        starts = np.where(side[here] == 1, first[here] + PARAGRAPH_WORDS, first[here] - size)
+        inside = (starts >= words.bounds[row[here]]) & (starts + size <= words.bounds[row[here] + 1])
+        here, starts, size = here[inside], starts[inside], size[inside]
+        context = mix64(group[here].view(U64) + side[here].astype(U64))
+        yield {
+            "doc_id": batch.column("doc_id").take(pa.array(row[here])), "at": pa.array(at[here]),
+            "side": pa.array(side[here]), "size": pa.array(size.astype(np.int32)),
+            "run": pa.array(mix64(run_hashes(words.hashes, starts, starts + size) ^ context).view(np.int64)),
+        }
+
+    runs = saved(map_batches(documents.join(places, "doc_id").select("doc_id", "text", "places"), convert,
+                             "doc_id long, at int, side int, size int, run long"))
+    shared = runs.groupBy("run").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")).where("first_doc <> last_doc")
+    return runs.join(shared, "run").where("doc_id > first_doc").groupBy("doc_id", "at").agg(
+        F.max(F.when(F.col("side") == 0, F.col("size"))).alias("before"),
+        F.max(F.when(F.col("side") == 1, F.col("size"))).alias("after"))
+
+
 def repeated_passages(documents: DataFrame) -> DataFrame:
     """Rows (doc_id, first_word, n_words, kept_doc_id): passages to remove and who keeps them.
 
     Words are split at white space and counted from 0, and compared with A-Z
     in lower case.  Overlapping copies form one row; ``kept_doc_id`` is then the smallest.
-    Every shared run of PASSAGE_WORDS words is found, shorter ones from
+    Every shared run of PASSAGE_WORDS words is found and goes from end to end, shorter ones from
     PARAGRAPH_WORDS words on where an anchor falls inside.  Repetition inside one document
     is left alone, and so are null and short texts.  Rows that share a doc_id count as one document;
     rows without one are ignored.
@@ -209,7 +256,8 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     near = grouped.where("component is not null")
     near = near.join(near.groupBy("component").agg(F.min("first").alias("kept")), "component").select(
         "paragraph", "kept")
-    copies = paragraphs.select("doc_id", "at", "paragraph").join(exact.union(near), "paragraph").where("doc_id <> kept.doc_id")
+    located = saved(paragraphs.select("doc_id", "at", "paragraph").join(exact.union(near), "paragraph"))
+    copies = located.where("doc_id <> kept.doc_id")
 
     along = Window.partitionBy("doc_id").orderBy("at")
     before = F.lag(F.struct("at", "kept")).over(along)
@@ -217,11 +265,25 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     aligned = (F.col("kept.doc_id") == before["kept"]["doc_id"]) & (
         F.col("at") - before["at"] == F.col("kept.at") - before["kept"]["at"])
     reach = before["at"] + F.when(aligned, PASSAGE_WORDS - PARAGRAPH_WORDS + 1).otherwise(PARAGRAPH_WORDS)
-    return copies.groupBy("doc_id", "at").agg(F.min("kept").alias("kept")).withColumn(
+    whole = Window.partitionBy("doc_id", "span")
+    placed = saved(copies.groupBy("doc_id", "at").agg(F.min("kept").alias("kept")).withColumn(
         "starts", F.coalesce(F.col("at") > reach, F.lit(True)).cast("int")
-    ).withColumn("span", F.sum("starts").over(along)).groupBy("doc_id", "span").agg(
-        F.min("at").alias("first_word"), (F.max("at") - F.min("at") + PARAGRAPH_WORDS).alias("n_words"),
-        F.min("kept.doc_id").alias("kept_doc_id"),
+    ).withColumn("span", F.sum("starts").over(along)).select(
+        "doc_id", "at", "kept", F.min("at").over(whole).alias("first_at"), F.max("at").over(whole).alias("last_at")))
+    # Paragraphs near an end all count: the outermost may be a near copy that begins a word earlier or later.
+    ends = placed.where(F.col("at") - F.col("first_at") <= SIDE_WORDS).select("kept", F.lit(0).alias("side")).union(
+        placed.where(F.col("last_at") - F.col("at") <= SIDE_WORDS).select("kept", F.lit(1))).distinct()
+    stretched = placed.join(_shared_sides(documents, located, ends), ["doc_id", "at"], "left").groupBy("doc_id", "first_at", "last_at").agg(
+        F.min(F.col("at") - F.coalesce("before", F.lit(0))).alias("first_word"),
+        F.max(F.col("at") + PARAGRAPH_WORDS + F.coalesce("after", F.lit(0))).alias("end"),
+        F.min("kept.doc_id").alias("kept_doc_id"))
+    along = Window.partitionBy("doc_id").orderBy("first_word", "end")
+    covered = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    return stretched.withColumn("starts", F.coalesce(F.col("first_word") > covered, F.lit(True)).cast("int")).withColumn(
+        "span", F.sum("starts").over(along.rowsBetween(Window.unboundedPreceding, 0))
+    ).groupBy("doc_id", "span").agg(
+        F.min("first_word").alias("first_word"), (F.max("end") - F.min("first_word")).alias("n_words"),
+        F.min("kept_doc_id").alias("kept_doc_id"),
     ).drop("span")
 
 

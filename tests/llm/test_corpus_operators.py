@@ -96,6 +96,9 @@ def test_repeated_passages_are_cut_and_clean_text_is_left(spark):
     before = dict(rows)
     assert all(after[i] == before[i] for i in before if i is None or not 40 <= i < 120)
     assert not any(passages[i % 40] in after[i] for i in range(40, 120))
+    for i in range(40, 120):  # nothing of a passage is left, not even at its ends
+        words, left = passages[i % 40].split(), after[i].split()
+        assert not set(zip(words, words[1:])) & set(zip(left, left[1:]))
 
 
 def test_near_copied_passages_meet_in_crowded_buckets(spark):
