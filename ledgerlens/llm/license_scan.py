@@ -5,6 +5,8 @@ where the notices have that pair.  A notice that stands in the text at word p
 puts all of its pairs on one diagonal, p = place in text - place in notice.
 Counting the pairs per diagonal finds exact copies; where a copy has words
 added or missing, its pairs lie on neighbouring diagonals, which are merged.
+A diagonal with a single pair may be the rest of a short edited notice or
+chance, so such diagonals are merged with and without their neighbours.
 The span is then verified: short phrases must be there in full, longer notices
 for the most part and without being stretched.
 """
@@ -19,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.storage import saved
 from ledgerlens.llm.text_arrays import (
     LETTER_DIGIT,
     find_words,
@@ -97,10 +100,10 @@ def license_spans(documents: DataFrame, notices: tuple[Notice, ...] = NOTICES) -
                         "doc_id long, text_key long, at int, gram long")
     key = ["doc_id", "text_key"]
     # The places are the few hundred word pairs of the notices.
-    votes = grams.join(F.broadcast(places), "gram").groupBy(
+    votes = saved(grams.join(F.broadcast(places), "gram").groupBy(
         *key, "notice", (F.col("at") - F.col("place")).alias("diagonal")
     ).agg(F.bit_or("vote").alias("votes"),
-          F.min("at").alias("first"), F.max("at").alias("last"))
+          F.min("at").alias("first"), F.max("at").alias("last")))
 
     lengths = F.array(*[F.lit(len(n.words.split()) - GRAM_WORDS + 1) for n in notices])
     phrases = F.array(*[F.lit(n.phrase) for n in notices])
@@ -108,18 +111,32 @@ def license_spans(documents: DataFrame, notices: tuple[Notice, ...] = NOTICES) -
     phrase, length = F.get(phrases, F.col("notice")), F.get(lengths, F.col("notice"))
     along = Window.partitionBy(*key, "notice").orderBy("diagonal")
     begins = phrase | (F.col("diagonal") - F.lag("diagonal").over(along) > DIAGONAL_GAP)
-    # A single pair, such as "under the", says nothing about a longer notice.
+    # A single pair, such as "under the", would stretch a copy that stands without it.
     copies = votes.where((F.col("notice") == counter) | (F.bit_count("votes") > 1) | phrase).withColumn(
         "copy", F.sum(F.coalesce(begins.cast("int"), F.lit(1))).over(along)
     ).groupBy(*key, "notice", "copy").agg(
         F.bit_or("votes").alias("votes"), F.min("first").alias("first"), F.max("last").alias("last"))
+    merged = [F.struct(F.bit_or("votes").over(w).alias("votes"), F.min("first").over(w).alias("first"), F.max("last").over(w).alias("last"))
+              for w in (along.rangeBetween(0, reach) for reach in range(1, DIAGONAL_GAP + 1))]
+    edited = votes.where((F.col("notice") != counter) & ~phrase).withColumn("merged", F.array(*merged)).select(
+        *key, "notice", F.explode("merged").alias("m")).select(
+        *key, "notice", "m.*")
     covered = F.bit_count("votes") / length
     stands = (covered >= F.when(phrase, 1.0).otherwise(LEAST_COVERED)) & (
         F.col("last") - F.col("first") + 1 <= length * MOST_STRETCHED)
+    # An edited copy counts where no other copy of the notice stands, and once.
+    found = copies.select(*key, "notice", "votes", "first", "last", F.lit(0).alias("edited")).where((F.col("notice") == counter) | stands).union(
+        edited.where(stands).select(*key, "notice", "votes", "first", "last", F.lit(1)))
+    by_place = Window.partitionBy(*key, "notice").orderBy("first", "last", "edited", "votes")
+    apart = F.col("first") > F.max("last").over(by_place.rowsBetween(Window.unboundedPreceding, -1))
+    best = Window.partitionBy(*key, "notice", "place").orderBy("edited", F.desc(F.bit_count("votes")), F.col("last") - F.col("first"), "first")
+    copies = found.withColumn("apart", F.coalesce(apart.cast("int"), F.lit(1))).withColumn(
+        "place", F.sum("apart").over(by_place.rowsBetween(Window.unboundedPreceding, 0))
+    ).withColumn("rank", F.row_number().over(best)).where("edited = 0 or rank = 1")
     span = F.struct(
         F.col("first").alias("first_word"), (F.col("last") + GRAM_WORDS - 1).alias("last_word"),
         F.get(labels, F.col("notice")).alias("label"), phrase.alias("phrase"), covered.alias("covered"))
     return copies.groupBy(*key).agg(
         F.max(F.when(F.col("notice") == counter, F.col("last"))).cast("long").alias("n_words"),
-        F.sort_array(F.collect_list(F.when((F.col("notice") != counter) & stands, span))).alias("spans"),
+        F.sort_array(F.collect_list(F.when(F.col("notice") != counter, span))).alias("spans"),
     )

@@ -209,6 +209,14 @@ def test_license_notices(spark):
     assert not any(got[i] for i in (4, 9001, 9002, 9006))
 
 
+def test_edited_license_notices(spark):
+    rows = [(1, "Released under the standard MIT license"), (2, "under the released under the standard mit license"),
+            (3, "under the released under the MIT license"), (4, "the mit license under the sea"),
+            (5, "released under the mit license released under the mit license")]
+    got = {r["doc_id"]: [(s["first_word"], s["label"]) for s in r["spans"]] for r in license_scan.license_spans(_documents(spark, rows)).collect()}
+    assert got == {1: [(0, "mit")], 2: [(2, "mit")], 3: [(2, "mit")], 4: [], 5: [(0, "mit"), (5, "mit")]}
+
+
 def test_learned_models_on_held_out_text(spark):
     rng = random.Random(11)
     vocabulary = {"en": "the of and to in that was with for this".split(), "de": "der die und von zu das nicht ist ein mit".split()}
