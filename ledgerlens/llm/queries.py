@@ -8,6 +8,7 @@ digests, so that results of two runs can be compared cheaply.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,10 +21,13 @@ from ledgerlens.llm import (
     license_scan,
     log_bilinear,
     near_duplicates,
+    page_text,
     piece_tokens,
     quality_neighbours,
     quality_rules,
     repeated_passages,
+    vector_codes,
+    whitening,
 )
 
 
@@ -126,3 +130,27 @@ def run_text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages that documents share with an earlier document, which keeps them."""
     return repeated_passages.repeated_passages(_table(spark, data_dir, "documents"))
+
+
+def run_whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coordinates of every embedding on the eight main components, each of variance one.
+
+    ``deviation`` is null where it does not fit 64 bits.
+    """
+    embeddings = _table(spark, data_dir, "embeddings")
+    found = whitening.whitened(embeddings, whitening.main_components(embeddings))
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def run_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page and its length in characters."""
+    return page_text.main_texts(_table(spark, data_dir, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def run_vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One byte per part of every embedding, its error, the error of its label and a digest of the codebooks."""
+    found, books = vector_codes.vector_codes(_table(spark, data_dir, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    labels = found.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    return found.join(labels, F.col("label").eqNullSafe(F.col("of_label")), "left").select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame
 
 from ledgerlens.session import run_folder
 
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def saved(df: DataFrame) -> DataFrame:
     """``df`` written once as Parquet to the shared checkpoint folder and read back.
@@ -15,4 +19,12 @@ def saved(df: DataFrame) -> DataFrame:
     """
     path = run_folder(df.sparkSession, "llm")
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _folders[table] = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Deletes the files that :func:`saved` wrote for ``table``, which nothing may read any more."""
+    path = table.sparkSession._jvm.org.apache.hadoop.fs.Path(_folders.pop(table))
+    path.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
