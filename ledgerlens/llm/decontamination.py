@@ -142,7 +142,6 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, window: int =
 
 def without_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents, all columns, that benchmark passages do not contaminate."""
-    found = benchmark_overlap(documents, benchmark).where("contaminated").select(
-        F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
+    found = benchmark_overlap(documents, benchmark).where("contaminated").select("doc_id", "text_key")
     return documents.join(
-        found, documents["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(documents["text"]) == F.col("_key")), "left_anti")
+        found, documents["doc_id"].eqNullSafe(found["doc_id"]) & (F.xxhash64(documents["text"]) == found["text_key"]), "left_anti")

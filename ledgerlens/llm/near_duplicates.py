@@ -267,5 +267,5 @@ def without_near_duplicates(documents: DataFrame) -> DataFrame:
 
     Rows without doc_id stay; of rows that share one, all stay or go.
     """
-    dropped = near_duplicates(documents).where("not kept").select(F.col("doc_id").alias("_dropped"))
-    return documents.join(dropped, F.col("doc_id") == F.col("_dropped"), "left_anti")
+    dropped = near_duplicates(documents).where("not kept").select("doc_id")
+    return documents.join(dropped, documents["doc_id"] == dropped["doc_id"], "left_anti")

@@ -167,7 +167,6 @@ def quality_verdicts(documents: DataFrame) -> DataFrame:
 
 def passing_documents(documents: DataFrame) -> DataFrame:
     """The documents, all columns, that the quality rules keep."""
-    rejected = quality_verdicts(documents).where("not kept").select(
-        F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
+    rejected = quality_verdicts(documents).where("not kept").select("doc_id", "text_key")
     return documents.join(
-        rejected, documents["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(documents["text"]) == F.col("_key")), "left_anti")
+        rejected, documents["doc_id"].eqNullSafe(rejected["doc_id"]) & (F.xxhash64(documents["text"]) == rejected["text_key"]), "left_anti")

@@ -18,6 +18,7 @@ with the words on either side that an earlier document has there too.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -90,7 +91,7 @@ def _anchors(words: Words) -> np.ndarray:
 def _paragraph_shingles(words: Words, anchors: np.ndarray) -> np.ndarray:
     """One row of shingle hashes per paragraph."""
     starts = (anchors[:, None] + np.arange(PARAGRAPH_WORDS - SHINGLE_WORDS + 1)).ravel()
-    return run_hashes(words.hashes, starts, starts + SHINGLE_WORDS).reshape(anchors.size, -1)
+    return run_hashes(words.hashes, starts, starts + SHINGLE_WORDS).reshape(anchors.size, PARAGRAPH_WORDS - SHINGLE_WORDS + 1)
 
 
 def _paragraphs(documents: DataFrame, with_shingles: bool) -> DataFrame:
@@ -119,9 +120,8 @@ def _paragraphs(documents: DataFrame, with_shingles: bool) -> DataFrame:
     return map_batches(documents.select("doc_id", "text"), convert, f"doc_id long, at int, paragraph long, {columns}")
 
 
-def _candidates(paragraphs: DataFrame) -> DataFrame:
-    """Rows (bucket, a, b): the classes a of every shared bucket, beside its smallest, b."""
-    members = paragraphs.select("paragraph", "doc_id", F.explode(F.array(*[f"band{b}" for b in range(BANDS)])).alias("bucket"))
+def _band_candidates(members: DataFrame) -> DataFrame:
+    """Rows (bucket, a, b): the classes a of every shared bucket of one band, beside its smallest, b."""
     # Nearly all buckets have one class, or paragraphs of one document that
     # overlap; they are gone before anything is joined back.
     centres = members.groupBy("bucket").agg(
@@ -130,6 +130,12 @@ def _candidates(paragraphs: DataFrame) -> DataFrame:
     return members.select("bucket", "paragraph").join(centres, "bucket").where("paragraph <> b").select("bucket", F.col("paragraph").alias("a"), "b").distinct()
 
 
+def _candidates(paragraphs: DataFrame) -> DataFrame:
+    """The candidates of all bands, one band after the other, so that only one is shuffled at a time."""
+    bands = [paragraphs.select("paragraph", "doc_id", F.col(f"band{b}").alias("bucket")) for b in range(BANDS)]
+    return reduce(DataFrame.union, [saved(_band_candidates(band)) for band in bands])
+
+
 def _shingle_sets(documents: DataFrame, classes: DataFrame) -> DataFrame:
     """Rows (paragraph, members, home) of the classes that share a bucket with another.
 
@@ -244,7 +250,7 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     """
     documents = documents.select("doc_id", "text").where("doc_id is not null")
     paragraphs = saved(_paragraphs(documents, False))
-    candidates = saved(_candidates(paragraphs))
+    candidates = _candidates(paragraphs)
     paired = candidates.select(F.col("a").alias("paragraph")).union(candidates.select("b")).distinct().withColumn("paired", F.lit(True))
     classes = saved(paragraphs.groupBy("paragraph").agg(
         F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last_doc")
@@ -293,16 +299,18 @@ def without_repeated_passages(documents: DataFrame) -> DataFrame:
     A document that consisted of nothing else is dropped.  Documents without
     repeated passages come back unchanged.
     """
-    spans = saved(repeated_passages(documents)).groupBy("doc_id").agg(
-        F.sort_array(F.collect_list(F.struct("first_word", "n_words"))).alias("_spans"))
+    spans = saved(repeated_passages(documents).groupBy("doc_id").agg(
+        F.sort_array(F.collect_list(F.struct("first_word", "n_words"))).alias("spans")))
 
     @F.pandas_udf("string")
     def cut(texts, spans):
         return texts.combine(spans, _without)
 
-    joined = documents.join(spans.withColumnRenamed("doc_id", "_id"), F.col("doc_id") == F.col("_id"), "left")
-    text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(cut("text", "_spans"))
-    return joined.withColumn("text", text).where("_spans is null or length(trim(text)) > 0").select(*documents.columns)
+    same = documents["doc_id"] == spans["doc_id"]
+    text = cut(documents["text"], spans["spans"]).alias("text")
+    shorter = documents.join(spans, same).select(*[text if c == "text" else documents[c] for c in documents.columns])
+    # Only texts that lose something pass through Python.
+    return documents.join(spans, same, "left_anti").union(shorter.where("length(trim(text)) > 0"))
 
 
 def _without(text: str | None, spans) -> str | None:

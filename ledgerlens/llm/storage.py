@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 
 from ledgerlens.session import run_folder
 
+# Shuffle files of a finished write are of no use any more; Spark would keep them until a garbage collection.
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
@@ -17,9 +19,14 @@ def saved(df: DataFrame) -> DataFrame:
     Later steps read only the columns they need, and an executor that is
     lost costs a re-read, not a recomputation.
     """
-    path = run_folder(df.sparkSession, "llm")
-    df.write.parquet(path)
-    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path, before = run_folder(spark, "llm"), spark.conf.get(_SHUFFLE_CLEANUP, "false")
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    table = spark.read.schema(df.schema).parquet(path)
     _folders[table] = path
     return table
 

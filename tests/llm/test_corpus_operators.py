@@ -265,3 +265,44 @@ def test_empty_tables_give_no_rows(spark):
     assert license_scan.license_spans(none).isEmpty()
     assert log_bilinear.text_probabilities(none, none).isEmpty()
     assert language_profiles.learn_profiles(none) == {}
+
+
+def test_texts_without_a_paragraph(spark):
+    short = _documents(spark, [(1, "two words")]).coalesce(1)
+    assert repeated_passages.repeated_passages(short).count() == 0
+    assert repeated_passages.without_repeated_passages(short).count() == 1
+
+
+STAGES = {
+    "quality rules": quality_rules.passing_documents,
+    "near duplicates": near_duplicates.without_near_duplicates,
+    "repeated passages": repeated_passages.without_repeated_passages,
+    "decontamination": lambda documents: decontamination.without_contaminated(documents, documents.selectExpr("string(doc_id) item_id", "text").where("doc_id = 3")),
+}
+
+
+@pytest.mark.parametrize("name", STAGES)
+def test_stages_keep_clean_documents_and_all_columns(spark, name):
+    """A near copy, a benchmark text and a decorated text go; other rows come back as they were."""
+    rng = random.Random(3)
+    base = _text(rng, 200)
+    passage = _text(rng, 70)
+    texts = {
+        1: base, 2: base + " end", 3: _text(rng, 60), 4: "#### " * 90, 5: f"{_text(rng, 80)} {passage} {_text(rng, 80)}",
+        6: f"{_text(rng, 50)} {passage} {_text(rng, 90)}", 7: _text(rng, 90)}
+    helpers = ["_id", "_key", "_dropped", "_spans", "spans", "text_key", "kept", "id", "bucket"]
+    documents = spark.createDataFrame(
+        [(i, t, "en", *[f"{h}{i}" for h in helpers]) for i, t in texts.items()],
+        "doc_id long, text string, lang string, " + ", ".join(f"{h} string" for h in helpers))
+    kept = STAGES[name](documents)
+    assert kept.columns == documents.columns
+    rows = {r["doc_id"]: r for r in kept.collect()}
+    gone = {"quality rules": {4}, "near duplicates": {2}, "decontamination": {3}, "repeated passages": set()}[name]
+    assert set(texts) - set(rows) == gone
+    for i, row in rows.items():
+        assert [row[h] for h in helpers] == [f"{h}{i}" for h in helpers]
+    assert rows[5]["text"] == texts[5]
+    if name == "repeated passages":
+        assert passage not in rows[6]["text"] and rows[6]["text"].split()[:50] == texts[6].split()[:50]
+    else:
+        assert rows[6]["text"] == texts[6]
