@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import connected_components
 from ledgerlens.llm.near_duplicates import BLOCK, common_members
-from ledgerlens.llm.storage import saved
+from ledgerlens.llm.storage import discard, saved
 from ledgerlens.llm.text_arrays import (
     NOT_SPACE,
     U64,
@@ -94,8 +94,8 @@ def _paragraph_shingles(words: Words, anchors: np.ndarray) -> np.ndarray:
     return run_hashes(words.hashes, starts, starts + SHINGLE_WORDS).reshape(anchors.size, PARAGRAPH_WORDS - SHINGLE_WORDS + 1)
 
 
-def _paragraphs(documents: DataFrame, with_shingles: bool) -> DataFrame:
-    """Per paragraph: doc_id, place, hash of its words, and its band keys or its shingles."""
+def _paragraphs(documents: DataFrame) -> DataFrame:
+    """Per paragraph: doc_id, place, hash of its words, and its band keys."""
     odd = mix64(np.arange(1, BANDS * BAND_ROWS + 1, dtype=U64)) | U64(1)
 
     def convert(batch: pa.RecordBatch) -> Iterator[dict]:
@@ -103,23 +103,31 @@ def _paragraphs(documents: DataFrame, with_shingles: bool) -> DataFrame:
         anchors = _anchors(words)
         row = np.searchsorted(words.bounds, anchors, side="right") - 1
         members = _paragraph_shingles(words, anchors)
-        out = {
+        least = np.stack([(members * factor).min(axis=1) for factor in odd], axis=1).reshape(-1, BANDS, BAND_ROWS)
+        keys = mix64((least * odd[:BAND_ROWS]).sum(axis=2, dtype=U64)).view(np.int64)
+        yield {
             "doc_id": batch.column("doc_id").take(pa.array(row)),
             "at": pa.array((anchors - words.bounds[row]).astype(np.int32)),
             "paragraph": pa.array(run_hashes(words.hashes, anchors, anchors + PARAGRAPH_WORDS).view(np.int64)),
-        }
-        if with_shingles:
-            flat = np.arange(anchors.size + 1) * members.shape[1]
-            yield out | {"members": list_column(members.ravel().view(np.int64), flat)}
-        else:
-            least = np.stack([(members * factor).min(axis=1) for factor in odd], axis=1).reshape(-1, BANDS, BAND_ROWS)
-            keys = mix64((least * odd[:BAND_ROWS]).sum(axis=2, dtype=U64)).view(np.int64)
-            yield out | {f"band{b}": pa.array(keys[:, b]) for b in range(BANDS)}
-
-    columns = "members array<long>" if with_shingles else ", ".join(f"band{b} long" for b in range(BANDS))
+        } | {f"band{b}": pa.array(keys[:, b]) for b in range(BANDS)}
+
+    columns = ", ".join(f"band{b} long" for b in range(BANDS))
     return map_batches(documents.select("doc_id", "text"), convert, f"doc_id long, at int, paragraph long, {columns}")
 
 
+def _found_again(words: Words, places: pa.ListArray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Rows and first words of the listed places (at, paragraph, ...), and their further fields.
+
+    Rows that share a doc_id may have another text at a place; those are left out.
+    """
+    at, paragraph, *more = (c.to_numpy() for c in places.flatten().flatten())
+    row = np.repeat(np.arange(len(places)), places.value_lengths().to_numpy())
+    first = words.bounds[row] + at
+    here = np.flatnonzero(first + PARAGRAPH_WORDS <= words.bounds[row + 1])
+    here = here[run_hashes(words.hashes, first[here], first[here] + PARAGRAPH_WORDS).view(np.int64) == paragraph[here]]
+    return row[here], first[here], [c[here] for c in (at, paragraph, *more)]
+
+
 def _band_candidates(members: DataFrame) -> DataFrame:
     """Rows (bucket, a, b): the classes a of every shared bucket of one band, beside its smallest, b."""
     # Nearly all buckets have one class, or paragraphs of one document that
@@ -143,10 +151,18 @@ def _shingle_sets(documents: DataFrame, classes: DataFrame) -> DataFrame:
     are paragraphs that overlap or repeat inside it, not copies.
     """
     home = F.when(F.col("first.doc_id") == F.col("last_doc"), F.xxhash64("last_doc")).otherwise(F.xxhash64("paragraph", F.lit(1)))
-    wanted = classes.where("paired").select("paragraph", "first.doc_id", home.alias("home"))
-    texts = documents.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
-    return _paragraphs(texts, True).join(wanted, ["paragraph", "doc_id"]).groupBy("paragraph").agg(
-        F.array_distinct(F.first("members")).alias("members"), F.first("home").alias("home"))
+    places = classes.where("paired").groupBy("first.doc_id").agg(
+        F.collect_list(F.struct("first.at", "paragraph", home.alias("home"))).alias("places"))
+
+    def convert(batch: pa.RecordBatch) -> Iterator[dict]:
+        words = find_words(batch.column("text"), NOT_SPACE)
+        _, first, (_, paragraph, home) = _found_again(words, batch.column("places"))
+        bounds = np.arange(first.size + 1) * (PARAGRAPH_WORDS - SHINGLE_WORDS + 1)
+        yield {"paragraph": pa.array(paragraph), "home": pa.array(home),
+               "members": list_column(_paragraph_shingles(words, first).ravel().view(np.int64), bounds)}
+
+    found = map_batches(documents.join(places, "doc_id").select("text", "places"), convert, "paragraph long, home long, members array<long>")
+    return found.groupBy("paragraph").agg(F.array_distinct(F.first("members")).alias("members"), F.first("home").alias("home"))
 
 
 def _near_classes(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -207,19 +223,13 @@ def _shared_sides(documents: DataFrame, located: DataFrame, ends: DataFrame) ->
     doc_id tells whether an earlier document has the same words there.
     """
     places = located.join(ends, "kept").groupBy("doc_id").agg(
-        F.collect_set(F.struct("at", "side", "paragraph", F.xxhash64("kept").alias("group"))).alias("places"))
+        F.collect_set(F.struct("at", "paragraph", "side", F.xxhash64("kept").alias("group"))).alias("places"))
 
     def convert(batch: pa.RecordBatch) -> Iterator[dict]:
         words = find_words(batch.column("text"), NOT_SPACE)
-        lists = batch.column("places")
-        at, side, paragraph, group = (c.to_numpy() for c in lists.flatten().flatten())
-        row = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
-        first = words.bounds[row] + at
-        # Rows that share a doc_id may have another text at the place.
-        here = np.flatnonzero(first + PARAGRAPH_WORDS <= words.bounds[row + 1])
-        here = here[run_hashes(words.hashes, first[here], first[here] + PARAGRAPH_WORDS).view(np.int64) == paragraph[here]]
-        size = np.tile(np.arange(1, SIDE_WORDS + 1), here.size)
-        here = np.repeat(here, SIDE_WORDS)
+        row, first, (at, _, side, group) = _found_again(words, batch.column("places"))
+        size = np.tile(np.arange(1, SIDE_WORDS + 1), first.size)
+        here = np.repeat(np.arange(first.size), SIDE_WORDS)
         starts = np.where(side[here] == 1, first[here] + PARAGRAPH_WORDS, first[here] - size)
         inside = (starts >= words.bounds[row[here]]) & (starts + size <= words.bounds[row[here] + 1])
         here, starts, size = here[inside], starts[inside], size[inside]
@@ -249,8 +259,10 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     rows without one are ignored.
     """
     documents = documents.select("doc_id", "text").where("doc_id is not null")
-    paragraphs = saved(_paragraphs(documents, False))
-    candidates = _candidates(paragraphs)
+    banded = saved(_paragraphs(documents))
+    candidates = _candidates(banded)
+    paragraphs = saved(banded.select("doc_id", "at", "paragraph"))
+    discard(banded)
     paired = candidates.select(F.col("a").alias("paragraph")).union(candidates.select("b")).distinct().withColumn("paired", F.lit(True))
     classes = saved(paragraphs.groupBy("paragraph").agg(
         F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last_doc")

@@ -297,7 +297,7 @@ def test_stages_keep_clean_documents_and_all_columns(spark, name):
     kept = STAGES[name](documents)
     assert kept.columns == documents.columns
     rows = {r["doc_id"]: r for r in kept.collect()}
-    gone = {"quality rules": {4}, "near duplicates": {2}, "decontamination": {3}, "repeated passages": set()}[name]
+    gone = {"quality rules": {4}, "near duplicates": {2}, "decontamination": {3}, "repeated passages": {2}}[name]
     assert set(texts) - set(rows) == gone
     for i, row in rows.items():
         assert [row[h] for h in helpers] == [f"{h}{i}" for h in helpers]
