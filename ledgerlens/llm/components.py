@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.storage import saved
+from ledgerlens.llm.storage import discard, only_result, saved
 
 
 def _relinked(links: DataFrame) -> DataFrame:
@@ -49,6 +49,7 @@ def _are_stars(edges: DataFrame) -> bool:
     return nodes.where("up > 1 or (up = 1 and down = 1)").count() == 0
 
 
+@only_result
 def connected_components(edges: DataFrame) -> DataFrame:
     """Rows (``node``, ``component``): the smallest node reachable over the edges.
 
@@ -58,7 +59,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     while True:
-        edges = saved(_small_star(_large_star(edges)))
+        before, edges = edges, saved(_small_star(_large_star(edges)))
+        discard(before)
         if _are_stars(edges):
             break
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(

@@ -181,7 +181,7 @@ def _remaining_links(located: DataFrame, sets: DataFrame, percent: int) -> DataF
     spread = located.groupBy("bucket").agg(
         F.min("component").alias("low"), F.max("component").alias("high"), F.min("doc_id").alias("b")).where("low <> high")
     near = saved(located.join(spread, "bucket").select("doc_id", "component", "b").distinct())
-    groups = saved(connected_components(near.select(F.col("doc_id").alias("a"), "b")))
+    groups = connected_components(near.select(F.col("doc_id").alias("a"), "b"))
     members = near.select("doc_id", "component").distinct().join(groups.withColumnRenamed("node", "doc_id").toDF("doc_id", "group"), "doc_id")
     # Small groups share tiles; a large one is cut into blocks of about BLOCK members.
     sizes = groups.groupBy(F.col("component").alias("group")).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
@@ -252,7 +252,7 @@ def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, percent: i
             found = saved(_remaining_links(located, full, percent))
         if not found.isEmpty():
             # A component's links to its first member stand for all links found before.
-            components = saved(connected_components(components.toDF("a", "b").union(found)))
+            components = connected_components(components.toDF("a", "b").union(found))
 
     homes = sets.join(components, sets["first_id"] == components["node"], "left").select(
         *identity, F.coalesce("component", "first_id").alias("home"))

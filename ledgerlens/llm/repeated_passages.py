@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import connected_components
 from ledgerlens.llm.near_duplicates import BLOCK, common_members
-from ledgerlens.llm.storage import discard, saved
+from ledgerlens.llm.storage import discard, only_result, saved
 from ledgerlens.llm.text_arrays import (
     NOT_SPACE,
     U64,
@@ -51,6 +51,8 @@ SIMILARITY_PERCENT = 75
 BANDS = 6
 BAND_ROWS = 2
 SIDE_WORDS = PASSAGE_WORDS - PARAGRAPH_WORDS
+# Lengths of shared words beside a paragraph that are shuffled together.
+SIZES_AT_ONCE = 6
 
 
 def _rolling(values: np.ndarray, width: int, smaller: np.ufunc) -> np.ndarray:
@@ -138,6 +140,7 @@ def _band_candidates(members: DataFrame) -> DataFrame:
     return members.select("bucket", "paragraph").join(centres, "bucket").where("paragraph <> b").select("bucket", F.col("paragraph").alias("a"), "b").distinct()
 
 
+@only_result
 def _candidates(paragraphs: DataFrame) -> DataFrame:
     """The candidates of all bands, one band after the other, so that only one is shuffled at a time."""
     bands = [paragraphs.select("paragraph", "doc_id", F.col(f"band{b}").alias("bucket")) for b in range(BANDS)]
@@ -205,15 +208,17 @@ def _remaining_classes(candidates: DataFrame, components: DataFrame, sets: DataF
         compare, "a long, b long")
 
 
+@only_result
 def _near_components(documents: DataFrame, candidates: DataFrame, classes: DataFrame) -> DataFrame:
     """Rows (node, component) of the classes that have near copies."""
     sets = saved(_shingle_sets(documents, classes))
-    components = saved(connected_components(saved(_near_classes(candidates.select("a", "b").distinct(), sets))))
+    components = connected_components(saved(_near_classes(candidates.select("a", "b").distinct(), sets)))
     rest = saved(_remaining_classes(candidates, components, sets))
     # A component's links to its first member stand for all links found before.
     return components if rest.isEmpty() else connected_components(components.toDF("a", "b").union(rest))
 
 
+@only_result
 def _shared_sides(documents: DataFrame, located: DataFrame, ends: DataFrame) -> DataFrame:
     """Rows (doc_id, at, before, after): words beside a paragraph that an earlier document shares.
 
@@ -228,26 +233,34 @@ def _shared_sides(documents: DataFrame, located: DataFrame, ends: DataFrame) ->
     def convert(batch: pa.RecordBatch) -> Iterator[dict]:
         words = find_words(batch.column("text"), NOT_SPACE)
         row, first, (at, _, side, group) = _found_again(words, batch.column("places"))
-        size = np.tile(np.arange(1, SIDE_WORDS + 1), first.size)
-        here = np.repeat(np.arange(first.size), SIDE_WORDS)
+        last = np.where(side == 1, words.bounds[row + 1] - first - PARAGRAPH_WORDS, first - words.bounds[row])
+        count = np.minimum(last, SIDE_WORDS)
+        bounds = np.concatenate(([0], np.cumsum(count)))
+        here = np.repeat(np.arange(first.size), count)
+        size = np.arange(bounds[-1]) - bounds[here] + 1
         starts = np.where(side[here] == 1, first[here] + PARAGRAPH_WORDS, first[here] - size)
-        inside = (starts >= words.bounds[row[here]]) & (starts + size <= words.bounds[row[here] + 1])
-        here, starts, size = here[inside], starts[inside], size[inside]
         context = mix64(group[here].view(U64) + side[here].astype(U64))
-        yield {
-            "doc_id": batch.column("doc_id").take(pa.array(row[here])), "at": pa.array(at[here]),
-            "side": pa.array(side[here]), "size": pa.array(size.astype(np.int32)),
-            "run": pa.array(mix64(run_hashes(words.hashes, starts, starts + size) ^ context).view(np.int64)),
-        }
-
-    runs = saved(map_batches(documents.join(places, "doc_id").select("doc_id", "text", "places"), convert,
-                             "doc_id long, at int, side int, size int, run long"))
-    shared = runs.groupBy("run").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")).where("first_doc <> last_doc")
-    return runs.join(shared, "run").where("doc_id > first_doc").groupBy("doc_id", "at").agg(
+        runs = mix64(run_hashes(words.hashes, starts, starts + size) ^ context).view(np.int64)
+        yield {"doc_id": batch.column("doc_id").take(pa.array(row)), "at": pa.array(at), "side": pa.array(side),
+               "runs": list_column(runs, bounds)}
+
+    beside = saved(map_batches(documents.join(places, "doc_id").select("doc_id", "text", "places"), convert,
+                               "doc_id long, at int, side int, runs array<long>"))
+
+    def longest(first_size: int) -> DataFrame:
+        """Of SIZES_AT_ONCE lengths, the longest that an earlier document shares."""
+        runs = beside.select("doc_id", "at", "side", F.posexplode(F.slice("runs", first_size, SIZES_AT_ONCE)).alias("more", "run"))
+        shared = runs.groupBy("run").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")).where("first_doc <> last_doc")
+        return runs.join(shared, "run").where("doc_id > first_doc").groupBy("doc_id", "at", "side").agg(
+            (F.max("more") + first_size).alias("size"))
+
+    found = reduce(DataFrame.union, [saved(longest(size)) for size in range(1, SIDE_WORDS + 1, SIZES_AT_ONCE)])
+    return found.groupBy("doc_id", "at").agg(
         F.max(F.when(F.col("side") == 0, F.col("size"))).alias("before"),
         F.max(F.when(F.col("side") == 1, F.col("size"))).alias("after"))
 
 
+@only_result
 def repeated_passages(documents: DataFrame) -> DataFrame:
     """Rows (doc_id, first_word, n_words, kept_doc_id): passages to remove and who keeps them.
 
@@ -268,6 +281,7 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
         F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last_doc")
     ).join(paired, "paragraph", "left").where("paired or last_doc <> first.doc_id"))
     components = _near_components(documents, candidates, classes)
+    discard(candidates)
     grouped = classes.join(components, classes["paragraph"] == components["node"], "left").select(
         "paragraph", "first", "last_doc", "component")
     exact = grouped.where("component is null and last_doc <> first.doc_id").select("paragraph", F.col("first").alias("kept"))
