@@ -5,18 +5,21 @@ table, add a materialized view, change the billing model); these plans only
 read them.  ``recommendations_report`` flattens the active ones,
 ``recommendation_targets`` expands them to their target tables and prices
 those from the storage report, and ``recommendations_by_category`` counts
-them with their projected savings.
+them with their projected savings.  ``recommendation_effect`` compares what
+queries of the target tables billed before and after one was applied.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.config import DEFAULT_CONFIG, ReportConfig
+from ledgerlens.functions import sum_exact
+from ledgerlens.operators.jobs import successful_queries
 from ledgerlens.plans.storage_report import run_storage_report
 from ledgerlens.session import prepare
-from ledgerlens.sources.tables import in_scope, read_recommendations
+from ledgerlens.sources.tables import in_scope, read_jobs, read_recommendations, scoped_jobs
 
 # Resource name of a table: //<host>/projects/P/datasets/D/tables/T
 TABLE_RESOURCE_PATTERN = r"^//[^/]+/projects/([^/]+)/datasets/([^/]+)/tables/([^/]+)$"
@@ -27,15 +30,15 @@ def active_recommendations(recommendations: DataFrame) -> DataFrame:
     return recommendations.where(F.col("state") == "ACTIVE")
 
 
-def _is_json(text: Column) -> Column:
-    """Whether the whole text is one JSON value.
-
-    The parser ignores what follows a value, so the text is parsed as the
-    first of two array elements and the second one is looked for.
-    """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
-    second, third = (F.try_variant_get(wrapped, f"$[{i}]", "string") for i in (1, 2))
-    return F.coalesce(second == "end", F.lit(False)) & third.isNull()
+# The top-level ``overview`` member of the details, if their whole text is one JSON value.
+# The parsers ignore what follows a value, so the text is counted as elements of an array,
+# alone and before another element: text that closes the array itself fails one of the
+# counts.  Counting tolerates single quotes, which from_json is told not to.
+OVERVIEW_SQL = """CASE WHEN json_array_length(concat('[', additional_details, ']')) = 1
+    AND json_array_length(concat('[', additional_details, ',0]')) = 2
+    AND from_json(concat('{"value":', additional_details, '}'), 'value STRING, broken STRING',
+      map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'broken')).broken IS NULL
+  THEN get_json_object(additional_details, '$.overview') END"""
 
 
 def recommendations_report(recommendations: DataFrame) -> DataFrame:
@@ -49,31 +52,31 @@ def recommendations_report(recommendations: DataFrame) -> DataFrame:
         "description",
         "target_resources",
         F.col("primary_impact.category").alias("primary_category"),
-        F.when(_is_json(F.col("additional_details")), F.get_json_object("additional_details", "$.overview")).alias("overview"),
+        F.expr(OVERVIEW_SQL).alias("overview"),
         "state",
         "priority",
     )
 
 
+TARGET_KEY = ["target_project", "target_dataset", "target_table"]
+
+
+def _targets(recommendations: DataFrame, *carry: str) -> DataFrame:
+    """One row per target with its name parts, NULL where it is no table resource name."""
+    targets = recommendations.select(*carry, F.explode("target_resources").alias("target"))
+    return targets.select(*carry, *[
+        F.when(F.col("target").rlike(TABLE_RESOURCE_PATTERN), F.regexp_extract("target", TABLE_RESOURCE_PATTERN, i)).alias(name)
+        for i, name in enumerate(TARGET_KEY, 1)
+    ])
+
+
 def recommendation_targets(recommendations: DataFrame, storage_rows: DataFrame) -> DataFrame:
     """One row per active recommendation and target, priced from storage.
 
     Targets that are not table resource names get NULL name parts; targets
     without a live table get NULL size and cost.
     """
-    targets = active_recommendations(recommendations).select(
-        "recommendation_id", "subtype", "priority", F.explode("target_resources").alias("target")
-    )
-    parts = targets.select(
-        "recommendation_id",
-        "subtype",
-        "priority",
-        *[
-            F.when(F.col("target").rlike(TABLE_RESOURCE_PATTERN),
-                   F.regexp_extract("target", TABLE_RESOURCE_PATTERN, i)).alias(name)
-            for i, name in ((1, "target_project"), (2, "target_dataset"), (3, "target_table"))
-        ],
-    )
+    parts = _targets(active_recommendations(recommendations), "recommendation_id", "subtype", "priority")
     sizes = storage_rows.select(
         F.col("project_id").alias("target_project"),
         F.col("dataset_id").alias("target_dataset"),
@@ -98,6 +101,46 @@ def recommendations_by_category(recommendations: DataFrame) -> DataFrame:
     )
 
 
+def recommendation_effect(recommendations: DataFrame, jobs: DataFrame, config: ReportConfig = DEFAULT_CONFIG,
+                          days: int = 30) -> DataFrame:
+    """Bytes billed per query of a target table, ``days`` before and after its recommendation was applied.
+
+    Applied are recommendations in state ``SUCCEEDED``, at their last update.
+    Successful queries that missed the cache count, each job once per window.
+
+    Reads and windows meet by table and day, so the reads of a busy table are
+    spread over as many keys as there are days; the exact window edges are
+    checked after that.
+    """
+    applied = _targets(recommendations.where(F.col("state") == "SUCCEEDED"), "recommendation_id", "subtype", "last_updated_time")
+    windows = applied.where(F.col("target_project").isNotNull()).distinct().withColumns({
+        "opens": F.col("last_updated_time") - F.expr(f"INTERVAL {days} DAYS"),
+        "closes": F.col("last_updated_time") + F.expr(f"INTERVAL {days} DAYS"),
+    }).withColumn("day", F.explode(F.sequence(F.to_date("opens"), F.to_date("closes"))))
+    reads = successful_queries(scoped_jobs(jobs, config)).where(
+        (F.col("cache_hit") == F.lit(False)) & F.col("total_bytes_billed").isNotNull()
+    ).select(
+        "project_id", "job_id", "creation_time", "total_bytes_billed", F.to_date("creation_time").alias("day"),
+        F.explode(F.array_distinct("referenced_tables")).alias("ref"),
+    ).select("*", *[F.col(f"ref.{part}").alias(name) for part, name in zip(("project_id", "dataset_id", "table_id"), TARGET_KEY)])
+    key = ["recommendation_id", "subtype", *TARGET_KEY]
+    inside = reads.join(windows, [*TARGET_KEY, "day"]).where(
+        (F.col("creation_time") >= F.col("opens")) & (F.col("creation_time") < F.col("closes")))
+    per_job = inside.groupBy(*key, (F.col("creation_time") < F.col("last_updated_time")).alias("before"), "project_id", "job_id").agg(
+        F.max("total_bytes_billed").alias("billed"))
+    sides = {"before": F.col("before"), "after": ~F.col("before")}
+    effects = per_job.groupBy(*key).agg(
+        *[F.count_if(side).alias(f"{name}_jobs") for name, side in sides.items()],
+        *[(sum_exact(F.when(side, F.col("billed"))).cast("double") / F.count_if(side)).alias(f"{name}_mean_bytes")
+          for name, side in sides.items()],
+    )
+    before, after = F.col("before_mean_bytes"), F.col("after_mean_bytes")
+    return windows.select(*key).distinct().join(effects, key, "left").select(
+        *key, *[F.coalesce(f"{name}_jobs", F.lit(0)).cast("bigint").alias(f"{name}_jobs") for name in sides],
+        before, after, F.when(before != 0, F.lit(100.0) * (after - before) / before).alias("change_pct"),
+    )
+
+
 def _scoped(spark: SparkSession, export_dir: str, config: ReportConfig) -> DataFrame:
     prepare(spark)
     return in_scope(read_recommendations(spark, export_dir), config, "project_id")
@@ -120,3 +163,8 @@ def run_recommendations_by_category(spark: SparkSession, export_dir: str,
                                     config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Recommendation counts and projected savings of one region."""
     return recommendations_by_category(_scoped(spark, export_dir, config))
+
+
+def run_recommendation_effect(spark: SparkSession, export_dir: str, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Bytes billed per query of the target tables of applied recommendations, before and after."""
+    return recommendation_effect(_scoped(spark, export_dir, config), read_jobs(spark, export_dir), config)

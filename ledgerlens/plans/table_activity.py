@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.config import DEFAULT_CONFIG, ReportConfig
-from ledgerlens.functions import TIB, creation_date, month_start, sum_exact
+from ledgerlens.functions import TIB, creation_date, month_start, sum_exact, ts_literal, whole_days_until
 from ledgerlens.operators.jobs import (
     complete_references,
     successful_queries,
@@ -180,6 +180,36 @@ def unread_tables(table_storage: DataFrame, jobs: DataFrame, config: ReportConfi
     )
 
 
+def cleanup_warnings_by_scope(table_storage: DataFrame, jobs: DataFrame,
+                              config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Cleanup warning of every live table as its own project and as the organization sees it.
+
+    A project sees only reads by its own jobs.  Both views come from one scan
+    of the job log, reduced to one row per table and job.
+    """
+    reads = job_table_references(jobs, config).groupBy(
+        *[F.col(f"referenced_{c}").alias(c) for c in TABLE_KEY], "job_project_id", "job_id",
+    ).agg(F.max("creation_time").alias("read_at"))
+    own = F.col("job_project_id") == F.col("project_id")
+    usage = reads.groupBy(*TABLE_KEY).agg(
+        F.count_if(own).alias("own_read_jobs"), F.count_if(~own).alias("other_read_jobs"),
+        F.max(F.when(own, F.col("read_at"))).alias("own_last_read"), F.max(F.when(~own, F.col("read_at"))).alias("other_last_read"),
+    )
+    as_of = ts_literal(config.as_of)
+
+    def old(time: F.Column) -> F.Column:
+        return whole_days_until(time, as_of) >= F.lit(config.cleanup_warning_days)
+
+    unmodified = old(F.col("storage_last_modified_time"))
+    return _storage_keys(live_tables(table_storage)).join(usage, TABLE_KEY, "left").select(
+        *TABLE_KEY, "creation_time",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("own_read_jobs", "other_read_jobs")],
+        "own_last_read", "other_last_read",
+        (unmodified | old(F.col("own_last_read"))).alias("project_warning"),
+        (unmodified | old(F.greatest("own_last_read", "other_last_read"))).alias("organization_warning"),
+    )
+
+
 def partitioning_impact(table_storage: DataFrame, jobs: DataFrame,
                         config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Query bytes and cost spent reading tables that should be partitioned."""
@@ -239,3 +269,4 @@ run_missing_table_reads = _with_storage(missing_table_reads, all_regions=True)
 run_table_read_write_balance = over_job_log(table_read_write_balance)
 run_unread_tables = _with_storage(unread_tables)
 run_partitioning_impact = _with_storage(partitioning_impact)
+run_cleanup_warnings_by_scope = _with_storage(cleanup_warnings_by_scope)

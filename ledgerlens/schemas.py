@@ -49,8 +49,11 @@ RECOMMENDATIONS_DDL = (
     "priority STRING, additional_details STRING"
 )
 
+JOB_SLOTS_DDL = "job_id STRING, project_id STRING, total_slot_ms BIGINT"
+
 DDL = {
     "jobs": JOBS_DDL,
+    "job_slots": JOB_SLOTS_DDL,
     "table_storage": TABLE_STORAGE_DDL,
     "dataset_options": DATASET_OPTIONS_DDL,
     "recommendations": RECOMMENDATIONS_DDL,

@@ -32,6 +32,10 @@ def read_jobs(spark: SparkSession, export_dir: str) -> DataFrame:
     return read_table(spark, export_dir, "jobs")
 
 
+def read_job_slots(spark: SparkSession, export_dir: str) -> DataFrame:
+    return read_table(spark, export_dir, "job_slots")
+
+
 def read_table_storage(spark: SparkSession, export_dir: str) -> DataFrame:
     return read_table(spark, export_dir, "table_storage")
 

@@ -12,7 +12,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("jobs", "table_storage", "dataset_options", "recommendations")
+TABLES = ("jobs", "job_slots", "table_storage", "dataset_options", "recommendations")
 
 
 def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
