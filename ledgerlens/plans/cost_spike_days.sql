@@ -11,7 +11,8 @@ s AS (
   SELECT d.project_id, d.creation_date, d.b,
          (SELECT coalesce(sum(e.b), 0) FROM d e WHERE e.project_id = d.project_id
             AND e.creation_date >= d.creation_date - 7 AND e.creation_date < d.creation_date) AS before,
-         (SELECT min(e.creation_date) FROM d e WHERE e.project_id = d.project_id) AS first_day
+         (SELECT min(CAST(j.creation_time AT TIME ZONE 'UTC' AS DATE)) FROM jobs j WHERE j.project_id = d.project_id
+            AND j.region = 'us' AND j.creation_time > TIMESTAMPTZ '1990-01-01 00:00:00+00') AS first_day
   FROM d
 )
 SELECT project_id, creation_date, b / 1099511627776.0 * 6.25 AS est_cost_usd,

@@ -11,6 +11,8 @@ merging session windows, which pre-merge sessions before the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,9 +51,9 @@ def _query_cost(config: ReportConfig) -> Column:
     return total / F.lit(TIB) * F.lit(config.query_price_per_tib)
 
 
-def jobs_by_type_day(jobs: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Jobs and failed jobs per job type and day."""
-    return _dated(jobs, config).groupBy("creation_date", "job_type").agg(
+def jobs_by_type_day(jobs: DataFrame, config: ReportConfig = DEFAULT_CONFIG, by: Sequence[str] = ()) -> DataFrame:
+    """Jobs and failed jobs per job type and day, and per further job columns ``by``."""
+    return _dated(jobs, config).groupBy(*by, "creation_date", "job_type").agg(
         F.count(F.lit(1)).alias("job_count"), F.count_if(_failed()).alias("failed_count"),
     )
 

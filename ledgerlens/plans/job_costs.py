@@ -10,6 +10,8 @@ over raw jobs.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,7 +27,8 @@ from ledgerlens.functions import (
     sum_exact,
 )
 from ledgerlens.operators.jobs import query_jobs
-from ledgerlens.operators.rows import with_grand_total
+from ledgerlens.operators.rows import top_k_per_group, with_grand_total
+from ledgerlens.plans.jobs_report import text_key
 from ledgerlens.plans.runners import over_job_log
 from ledgerlens.sources.tables import scoped_jobs
 
@@ -55,12 +58,12 @@ def scoped_queries(jobs: DataFrame, config: ReportConfig) -> DataFrame:
     })
 
 
-def cost_by_user_day(jobs: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Query count, GiB billed, cost and run time per user and day."""
+def cost_by_user_day(jobs: DataFrame, config: ReportConfig = DEFAULT_CONFIG, by: Sequence[str] = ()) -> DataFrame:
+    """Query count, GiB billed, cost and run time per user and day, and per further job columns ``by``."""
     q = scoped_queries(jobs, config)
     duration = seconds_between(F.col("start_time"), F.col("end_time"))
     billed_total = F.coalesce(sum_exact(F.col("total_bytes_billed")), F.lit(0)).cast("double")
-    return q.groupBy("user_email", "creation_date").agg(
+    return q.groupBy(*by, "user_email", "creation_date").agg(
         F.count(F.lit(1)).alias("query_count"),
         (billed_total / F.lit(GIB)).alias("gib_billed"),
         (billed_total / F.lit(TIB) * F.lit(config.query_price_per_tib)).alias("est_cost_usd"),
@@ -197,18 +200,19 @@ def cost_spike_days(jobs: DataFrame, config: ReportConfig = DEFAULT_CONFIG, fact
     """Project days costing more than ``factor`` times the mean of the days before.
 
     The baseline is the mean over the ``baseline_days`` calendar days before,
-    days without queries counting 0; a project's first day is never a spike.
+    days without queries counting 0; the first day on which a project ran any
+    job is never a spike.
     The comparison is made on exact byte totals.
     """
     daily = _daily_bytes(jobs, config).withColumn("_day", F.unix_date("creation_date"))
+    first_days = scoped_jobs(jobs, config).groupBy("project_id").agg(F.unix_date(F.min(creation_date(F.col("creation_time")))).alias("_first"))
     by_project = Window.partitionBy("project_id").orderBy("_day")
     before = by_project.rangeBetween(-baseline_days, -1)
     scored = daily.select(
         "project_id", "creation_date", "_bytes",
         F.coalesce(F.sum("_bytes").over(before), F.lit(0)).alias("_before"),
-        F.min("_day").over(Window.partitionBy("project_id")).alias("_first"),
         "_day",
-    )
+    ).join(first_days, "project_id")
     spikes = scored.where(
         (F.col("_bytes") > 0)
         & (F.col("_day") > F.col("_first"))
@@ -273,18 +277,28 @@ def statement_type_mix(jobs: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -
     )
 
 
-def top_queries(jobs: DataFrame, config: ReportConfig = DEFAULT_CONFIG, k: int = 10) -> DataFrame:
-    """The ``k`` costliest query texts, ties by text; a top-k report."""
-    q = scoped_queries(jobs, config).where(F.col("query").isNotNull())
-    per_text = q.groupBy("query").agg(
+def top_queries(jobs: DataFrame, config: ReportConfig = DEFAULT_CONFIG, k: int = 10, by: Sequence[str] = ()) -> DataFrame:
+    """The ``k`` costliest query texts, ties by text, for each value of the job columns ``by``; a top-k report.
+
+    Runs are summed per digest of the text.  Texts, which may be long, are
+    fetched only for those that cost at least as much as the k-th.
+    """
+    q = scoped_queries(jobs, config).where(F.col("query").isNotNull()).withColumn("text_key", text_key())
+    key = [*by, "text_key"]
+    per_text = q.groupBy(*key).agg(
         F.count(F.lit(1)).alias("run_count"),
         F.coalesce(sum_exact(billed()), F.lit(0)).alias("_bytes"),
         F.coalesce(F.sum(seconds_between(F.col("start_time"), F.col("end_time"))), F.lit(0))
         .cast("bigint").alias("total_duration_seconds"),
     )
-    top = per_text.orderBy(F.col("_bytes").desc(), F.col("query").asc()).limit(k)
+    costliest = top_k_per_group(per_text, by, [F.col("_bytes").desc(), F.col("text_key")], k)
+    least = costliest.groupBy(*by).agg(F.min("_bytes").alias("_least"))
+    # Without groups this is one row, which joins every text.
+    candidates = (per_text.join(least, list(by)) if by else per_text.join(F.broadcast(least))).where("_bytes >= _least")
+    texts = q.select(*key, "query").join(candidates.select(*key), key, "left_semi").groupBy(*key).agg(F.first("query").alias("query"))
+    top = top_k_per_group(candidates.join(texts, key), by, [F.col("_bytes").desc(), F.col("query")], k)
     return top.select(
-        "query", "run_count", dollars(F.col("_bytes"), config).alias("total_cost_usd"), "total_duration_seconds",
+        *by, "query", "run_count", dollars(F.col("_bytes"), config).alias("total_cost_usd"), "total_duration_seconds",
     )
 
 

@@ -12,6 +12,8 @@ The published SQL scans the log once per branch; this plan scans it once.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,8 +37,8 @@ def _project_limit(config: ReportConfig) -> F.Column:
     )
 
 
-def quota_report(jobs: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Quota rows per day, job type and table (loads) or project."""
+def quota_report(jobs: DataFrame, config: ReportConfig = DEFAULT_CONFIG, by: Sequence[str] = ()) -> DataFrame:
+    """Quota rows per day, job type and table (loads) or project, and per further job columns ``by``."""
     counted = scoped_jobs(jobs, config).where(
         F.col("job_type").isin("LOAD", "COPY", config.export_job_type)
     )
@@ -59,13 +61,14 @@ def quota_report(jobs: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> Data
         F.array(project_scope)
     )
     expanded = counted.select(
+        *by,
         creation_date(F.col("creation_time")).alias("creation_date"),
         "job_type",
         "job_id",
         F.inline(scopes),
     )
     grouped = expanded.groupBy(
-        "creation_date", "quota_scope", "scope_project", "scope_dataset", "scope_table",
+        *by, "creation_date", "quota_scope", "scope_project", "scope_dataset", "scope_table",
         "job_type", "quota_limit",
     ).agg(F.count("job_id").alias("job_count"))
     source_ref = F.when(
@@ -73,6 +76,7 @@ def quota_report(jobs: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> Data
         dotted_ref(F.col("scope_project"), F.col("scope_dataset"), F.col("scope_table")),
     ).otherwise(F.col("scope_project"))
     return grouped.select(
+        *by,
         "creation_date",
         F.col("scope_project").alias("project_id"),
         F.col("scope_dataset").alias("dataset_id"),

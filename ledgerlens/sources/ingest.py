@@ -10,7 +10,7 @@ repeats are kept once and a batch replayed after a crash adds nothing.  Only
 the days and regions that occur in the batch are read for that comparison.
 
 ``ingest_storage_snapshot`` replaces a whole snapshot: it writes the new
-snapshot into a fresh version folder and then points the catalog table at
+snapshot into a fresh version folder and then points the catalog view at
 it in one metadata operation, so readers see the old or the new snapshot,
 never a mix.
 """
@@ -176,6 +176,23 @@ def publish_version(df: DataFrame, table: str, location: str) -> DataFrame:
     return spark.table(table)
 
 
+def publish_partitioned(df: DataFrame, name: str, by: str, location: str) -> DataFrame:
+    """Write ``df`` to a new folder, partitioned by column ``by``, and point view ``name`` at it.
+
+    Every version is a table of its own, complete before the view is replaced
+    in one step, so readers see one whole version and only the partitions they ask for.
+    """
+    spark = df.sparkSession
+    if "." in name:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.split('.')[0]}")
+    version = f"{name}_{uuid.uuid4().hex}"
+    df.write.partitionBy(by).option("path", location).saveAsTable(version)
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "VIEW":
+        spark.sql(f"DROP TABLE {name}")  # an unpartitioned version of before; its files stay
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {', '.join(f'`{c}`' for c in df.columns)} FROM {version}")
+    return spark.table(name)
+
+
 def append_piece(df: DataFrame, table: str, versions: str) -> None:
     """Add the rows of ``df`` to catalog table ``table``, which is created under ``versions`` if missing."""
     spark = df.sparkSession
@@ -189,7 +206,7 @@ def ingest_storage_snapshot(spark: SparkSession, files: str, table: str, version
     """Validate a storage snapshot and replace ``table`` with it.
 
     Valid rows gain ``is_live`` and go to a new version folder under
-    ``versions``, sorted by region so that readers skip other regions; invalid rows go, with the rule
+    ``versions``, partitioned by region; invalid rows go, with the rule
     they broke, to that version's quarantine folder.
     """
     prepare(spark)
@@ -202,7 +219,7 @@ def ingest_storage_snapshot(spark: SparkSession, files: str, table: str, version
     valid = rows.where(F.col(FAILED_RULE).isNull()).drop(FAILED_RULE).withColumn(
         "is_live", F.coalesce(F.col("deleted") == F.lit(False), F.lit(False))
     )
-    return publish_version(valid.sortWithinPartitions("region"), table, f"{version}/snapshot")
+    return publish_partitioned(valid, table, "region", f"{version}/snapshot")
 
 
 STORAGE_SNAPSHOT_COLUMNS = [

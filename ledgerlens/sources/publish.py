@@ -16,14 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.config import DEFAULT_CONFIG, ReportConfig
+from ledgerlens.plans.dashboards import PROJECT, project_summaries
 from ledgerlens.plans.job_activity import job_log_quality_report
 from ledgerlens.plans.jobs_report import jobs_report
 from ledgerlens.plans.quota_report import quota_report
 from ledgerlens.plans.recommendations import recommendations_report
 from ledgerlens.plans.storage_report import storage_report
-from ledgerlens.plans.storage_summaries import organization_dataset_options
-from ledgerlens.session import prepare
-from ledgerlens.sources.ingest import publish_version
+from ledgerlens.plans.storage_summaries import organization_dataset_options, organization_projects
+from ledgerlens.session import checkpointed, prepare
+from ledgerlens.sources.ingest import publish_partitioned, publish_version
 from ledgerlens.sources.tables import (
     in_region,
     in_scope,
@@ -98,6 +99,35 @@ def run_install_reports(spark: SparkSession, export_dir: str, config: ReportConf
     return install_reports(spark, export_dir, "ledgerlens_reports", replace(config, scope="ORGANIZATION"))
 
 
+def publish_project_dashboards(spark: SparkSession, export_dir: str, namespace: str,
+                               config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Publish the dashboard summaries of every project and return (project_id, summary_name, row_count).
+
+    Each summary is one view of ``namespace``, partitioned by project, so a
+    project's rows are read alone by filtering on ``dashboard_project``.  A
+    rerun replaces all of it, also rows of projects that are gone.
+    """
+    prepare(spark)
+    config = replace(config, scope="ORGANIZATION")
+    storage, options = (in_region(read(spark, export_dir), config) for read in (read_table_storage, read_dataset_options))
+    projects = checkpointed(organization_projects(storage, config))
+    folder, counts = _namespace_folder(spark, namespace), None
+    summaries = project_summaries(projects, read_jobs(spark, export_dir), storage, options, config)
+    for name, rows in summaries.items():
+        # One project's rows lie together, in one file unless they are many.
+        published = publish_partitioned(rows.repartition(PROJECT), f"{namespace}.{name}", PROJECT, f"{folder}/{name}/{uuid.uuid4().hex}")
+        found = published.groupBy(F.col(PROJECT).alias("project_id"), F.lit(name).alias("summary_name")).agg(F.count(F.lit(1)).alias("row_count"))
+        counts = found if counts is None else counts.unionByName(found)
+    expected = projects.withColumn("summary_name", F.explode(F.array(*[F.lit(name) for name in summaries])))
+    return expected.join(counts, ["project_id", "summary_name"], "left").select(
+        "project_id", "summary_name", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"))
+
+
+def run_project_dashboards(spark: SparkSession, export_dir: str, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Publish the dashboard summaries of every project of the configured region."""
+    return publish_project_dashboards(spark, export_dir, "ledgerlens_dashboards", config)
+
+
 def append_run_counts(df: DataFrame, namespace: str, name: str) -> DataFrame:
     """Append one run's rows to table ``name`` and return them as stored.
 
