@@ -22,8 +22,6 @@ from ledgerlens.llm.text_arrays import LOWER, map_batches, slices, text_bytes
 
 PROFILE_GRAMS = 300
 LONGEST_GRAM = 3
-# Languages on fewer labelled documents than this share get no profile.
-LEAST_LANGUAGE_SHARE = 0.001
 UNDETERMINED = "und"
 
 _SLOTS = 1 << 16
@@ -74,12 +72,8 @@ def gram_counts(labelled: DataFrame) -> DataFrame:
 
 def learn_profiles(labelled: DataFrame) -> dict[str, list[int]]:
     """The PROFILE_GRAMS most frequent n-grams of each language, from all rows with text and lang."""
-    labelled = labelled.where("lang is not null and text is not null")
-    sizes = labelled.groupBy("lang").agg(F.count("*").alias("docs"))
-    total = labelled.count()
-    frequent = [r["lang"] for r in sizes.where(F.col("docs") >= max(1, total * LEAST_LANGUAGE_SHARE)).collect()]
     ranked = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")  # at most _SLOTS rows a language
-    rows = gram_counts(labelled.where(F.col("lang").isin(frequent))).withColumn("rank", F.row_number().over(ranked)).where(
+    rows = gram_counts(labelled.where("lang is not null and text is not null")).withColumn("rank", F.row_number().over(ranked)).where(
         F.col("rank") <= PROFILE_GRAMS).orderBy("lang", "rank").collect()
     profiles: dict[str, list[int]] = {}
     for row in rows:
@@ -96,9 +90,12 @@ def identified(documents: DataFrame, profiles: dict[str, list[int]]) -> DataFram
     Equally near languages resolve to the first by name.
     """
     languages = sorted(profiles)
-    places = np.full((len(languages), _SLOTS), PROFILE_GRAMS, dtype=np.int16)
-    for i, lang in enumerate(languages):
-        places[i, profiles[lang]] = np.arange(len(profiles[lang]))
+    # All profiles in one list by n-gram; those of slot g lie between starts[g] and starts[g + 1].
+    listed = np.concatenate([np.empty(0, dtype=np.int64), *[profiles[lang] for lang in languages]]).astype(np.int64)
+    order = np.argsort(listed, kind="stable")
+    starts = np.searchsorted(listed[order], np.arange(_SLOTS + 1))
+    language = np.repeat(np.arange(len(languages)), [len(profiles[lang]) for lang in languages])[order]
+    place = np.concatenate([np.empty(0, dtype=np.int64), *[np.arange(len(profiles[lang])) for lang in languages]])[order].astype(np.int64)
 
     def nearest(text: np.ndarray) -> tuple[str, float]:
         letters = text[text != 0x20]
@@ -112,8 +109,11 @@ def identified(documents: DataFrame, profiles: dict[str, list[int]]) -> DataFram
             least = np.partition(counts[grams], grams.size - PROFILE_GRAMS)[grams.size - PROFILE_GRAMS]
             grams = grams[counts[grams] >= least]
         grams = grams[np.argsort(-counts[grams], kind="stable")][:PROFILE_GRAMS]
-        there = places[:, grams]
-        apart = np.where(there < PROFILE_GRAMS, np.abs(there - np.arange(grams.size)), PROFILE_GRAMS).sum(axis=1)
+        count = starts[grams + 1] - starts[grams]
+        here = np.repeat(np.arange(grams.size), count)
+        found = np.arange(here.size) + np.repeat(starts[grams] - np.cumsum(count) + count, count)
+        nearer = PROFILE_GRAMS - np.abs(place[found] - here)
+        apart = PROFILE_GRAMS * grams.size - np.bincount(language[found], nearer, minlength=len(languages)).astype(np.int64)
         best = int(apart.argmin())
         return languages[best], 1.0 - float(apart[best]) / (PROFILE_GRAMS * grams.size)
 

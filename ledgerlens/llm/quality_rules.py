@@ -26,9 +26,6 @@ MOST_CHARACTER_DISTANCE = 0.17
 LEAST_WORDS_FOR_CHARACTERS = 30
 MOST_WORD_DISTANCE = 0.75
 LEAST_WORDS_FOR_COMMON = 100
-# Languages labelled on fewer documents get no reference of their own, which
-# bounds the references at a thousand whatever the labels hold.
-LEAST_LANGUAGE_SHARE = 0.001
 
 _SPACE = r"\x20\x09-\x0D"
 _SYMBOLS = "#*$%&|<>"
@@ -113,20 +110,15 @@ def jensen_shannon(p: Column, q: Column) -> Column:
     return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda total, term: total + term) / 2, F.lit(0.0)))
 
 
-def _references(measured: DataFrame) -> list[tuple[list[float], list[float]]]:
-    """Average character and word shares of each well-represented language."""
+def _references(measured: DataFrame) -> DataFrame:
+    """One row whose map ``references`` has the average character and word shares of each labelled language."""
 
-    def averages(column: str, size: int) -> list[Column]:
-        return [F.avg(F.col(column)[i]).alias(f"{column}{i}") for i in range(size)]
+    def averages(column: str, size: int) -> Column:
+        return F.array(*[F.avg(F.col(column)[i]) for i in range(size)]).alias(column)
 
-    n_classes, n_common = len(_CLASSES) + 1, len(COMMON_WORDS) + 1
-    usable = measured.where(~F.col("base_failed") & F.col("lang").isNotNull())
-    total = usable.count()
-    rows = usable.groupBy("lang").agg(
-        F.count("*").alias("n"), *averages("character_shares", n_classes), *averages("word_shares", n_common)
-    ).where(F.col("n") >= max(1, total * LEAST_LANGUAGE_SHARE)).collect()
-    return [([r[f"character_shares{i}"] for i in range(n_classes)], [r[f"word_shares{i}"] for i in range(n_common)])
-            for r in sorted(rows, key=lambda r: r["lang"])]
+    languages = measured.where(~F.col("base_failed") & F.col("lang").isNotNull()).groupBy("lang").agg(
+        averages("character_shares", len(_CLASSES) + 1), averages("word_shares", len(COMMON_WORDS) + 1))
+    return languages.agg(F.map_from_entries(F.collect_list(F.struct("lang", F.struct("character_shares", "word_shares")))).alias("references"))
 
 
 def quality_verdicts(documents: DataFrame) -> DataFrame:
@@ -134,7 +126,8 @@ def quality_verdicts(documents: DataFrame) -> DataFrame:
 
     Needs doc_id, text and lang.  ``text_key`` is the hash of the text, so
     that a verdict finds its row again where a doc_id repeats.  A null or
-    empty text fails the length rule.  Without any language label there are
+    empty text fails the length rule.  A distance is that to the labelled
+    language, or to the nearest one if that is too far or there is no label.  Without any language label there are
     no references, the distances are null and the fixed rules decide alone.
     """
     m = F.col("m")
@@ -148,21 +141,25 @@ def quality_verdicts(documents: DataFrame) -> DataFrame:
         _shares(m["w"]["common"], m["w"]["n_words"].cast("int")).alias("word_shares"),
     ).withColumn("base_failed", (F.col("n_words") < LEAST_WORDS)
                  | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))))
-    references = _references(measured)
+    references = F.col("references")
 
-    def nearest(column: str, which: int) -> Column:
-        distances = [jensen_shannon(F.col(column), F.array(*[F.lit(float(x)) for x in r[which]])) for r in references]
-        return F.array_min(F.array(*distances)) if distances else F.lit(None).cast("double")
+    def nearest(column: str, most: float) -> Column:
+        reference = F.try_element_at(references, F.col("lang"))
+        own = F.when(reference.isNotNull(), jensen_shannon(F.col(column), reference[column]))
+        distances = F.transform(F.map_values(references), lambda r: jensen_shannon(F.col(column), r[column]))
+        return F.when(own <= most, own).otherwise(F.array_min(distances))
 
     def near(distance: str, most: float, least_words: int) -> Column:
         return F.coalesce(F.col(distance) <= most, F.lit(True)) | (F.col("n_words") < least_words)
 
-    return measured.withColumns({
-        "character_distance": nearest("character_shares", 0), "word_distance": nearest("word_shares", 1),
+    # One row of a few hundred bytes per language.
+    return measured.crossJoin(F.broadcast(_references(measured))).withColumns({
+        "character_distance": nearest("character_shares", MOST_CHARACTER_DISTANCE),
+        "word_distance": nearest("word_shares", MOST_WORD_DISTANCE),
     }).withColumn("kept", ~F.col("base_failed")
                   & near("character_distance", MOST_CHARACTER_DISTANCE, LEAST_WORDS_FOR_CHARACTERS)
                   & near("word_distance", MOST_WORD_DISTANCE, LEAST_WORDS_FOR_COMMON)
-                  ).drop("character_shares", "word_shares", "lang")
+                  ).drop("character_shares", "word_shares", "lang", "references")
 
 
 def passing_documents(documents: DataFrame) -> DataFrame:

@@ -306,3 +306,21 @@ def test_stages_keep_clean_documents_and_all_columns(spark, name):
         assert passage not in rows[6]["text"] and rows[6]["text"].split()[:50] == texts[6].split()[:50]
     else:
         assert rows[6]["text"] == texts[6]
+
+
+def test_small_languages_are_known_and_kept(spark):
+    """An unspaced script and a language with few documents, beside one with thousands."""
+    rng = random.Random(12)
+
+    def invented(letters, low, high):
+        return lambda: " ".join("".join(rng.choices(letters, k=rng.randint(low, high))) for _ in range(60))
+
+    kinds = {"aa": (5000, invented("abcdefgh", 2, 7)), "bb": (4, invented("nopqrstu", 2, 7)), "cc": (4, invented("漢字仮名交文章", 30, 40))}
+    rows = [(text(), lang) for lang, (n, text) in kinds.items() for _ in range(n)]
+    documents = spark.createDataFrame([(i, t, lang) for i, (t, lang) in enumerate(rows)], "doc_id long, text string, lang string")
+    found = language_profiles.identified(documents, language_profiles.learn_profiles(documents.where("doc_id % 4 <> 0"))).collect()
+    assert {r["doc_id"]: r["lang_pred"] for r in found} == {i: lang for i, (_, lang) in enumerate(rows)}
+    assert quality_rules.passing_documents(documents).where("lang <> 'aa'").count() == 8
+    # Without a label the nearest language counts, and decorated text is far from all.
+    decorated = spark.createDataFrame([(-1, "# " + " #*$% ".join(rows[0][0].split()), None), (-2, rows[1][0], None)], documents.schema)
+    assert [r[0] for r in quality_rules.passing_documents(documents.union(decorated)).where("lang is null").collect()] == [-2]
