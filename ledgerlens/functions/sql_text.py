@@ -34,3 +34,30 @@ def outside_quotes(text: Column) -> Column:
 def selects_all_columns(text: Column) -> Column:
     """Whether ``SELECT *`` stands anywhere in the text, also with ALL or DISTINCT."""
     return outside_quotes(text).rlike(r"(?i)(?<![\p{L}\p{N}_])select(?:\s+(?:all|distinct))?+\s*\*")
+
+
+def masked_text(text: Column) -> Column:
+    """The text without what only its author should see: comments, strings and numbers.
+
+    A comment becomes a space, a string in single or double quotes and a
+    number become ``?``, and white space becomes single spaces.  Names in
+    backticks stay as they are.
+    """
+    parts = F.regexp_extract_all(text, F.lit(rf"{quoted(QUOTES)}|{COMMENT}|[^{QUOTES}#/-]++|[\s\S]"), F.lit(0))
+
+    def mask(part: Column) -> Column:
+        first, start = F.left(part, F.lit(1)), F.left(part, F.lit(2))
+        plain = F.regexp_replace(part, r"(?<![\p{L}0-9_])[0-9][\p{L}0-9_.]*+", "?")
+        return (F.when(first == "`", part).when(first.isin("'", '"'), "?")
+                .when((first == "#") | start.isin("--", "/*"), " ").otherwise(F.regexp_replace(plain, r"[ \t\r\n]++", " ")))
+
+    # Spaces that now meet are joined, and dropped at both ends; text in backticks is group 1 and stays.
+    return F.regexp_replace(F.array_join(F.transform(parts, mask), ""), rf"({quoted('`')})|\A ++| ++\z|( ) *+", "$1$2")
+
+
+def filtered_columns(text: Column) -> Column:
+    """Distinct columns, in lower case, that WHERE conditions compare with a value, a list or a function's result."""
+    wheres = F.regexp_extract_all(
+        F.lower(masked_text(text)), F.lit(r"(?s)\bwhere\b(.*?)(?=\b(?:where|group by|order by|having|qualify|limit|union|when)\b|\z)"), F.lit(1))
+    compared = r"(?U)([\p{L}_]\w*+)`? ?(?:(?:[<>!]?=|<>|[<>]|\blike\b|\bbetween\b) ?(?:[-+] ?)?(?:\?|\w++ ?\()|(?:not )?in ?\()"
+    return F.array_distinct(F.regexp_extract_all(F.array_join(wheres, ";"), F.lit(compared), F.lit(1)))

@@ -84,6 +84,19 @@ def storage_costs(config: ReportConfig) -> dict[str, F.Column]:
     return {"L": logical, "P": physical_active, "Q": physical_long_term}
 
 
+def monthly_cost(config: ReportConfig) -> F.Column:
+    """Monthly storage cost of a table as its dataset is billed, in whole cents."""
+    cost = storage_costs(config)
+    physical = (F.col("dataset_billing_model") == "PHYSICAL") & (F.col("table_type") == "BASE TABLE")
+    return round2(F.when(physical, cost["P"] + cost["Q"]).otherwise(cost["L"]))
+
+
+def partitioning_recommended(config: ReportConfig) -> F.Column:
+    """Whether a table is large enough to partition but has no partitions."""
+    large = gib(F.col("total_logical_bytes")) >= F.lit(config.partitioning_min_logical_gib)
+    return large & (F.col("total_partitions") < F.lit(1))
+
+
 def tables_with_billing_model(table_storage: DataFrame, dataset_options: DataFrame,
                               config: ReportConfig) -> DataFrame:
     """Live tables with their dataset's billing model (default ``LOGICAL``)."""
@@ -134,9 +147,7 @@ def storage_report(table_storage: DataFrame, dataset_options: DataFrame, jobs: D
         .otherwise(gib(F.col("active_logical_bytes"))).alias("active_gibs"),
         F.when(physical, gib(F.col("long_term_physical_bytes")))
         .otherwise(gib(F.col("long_term_logical_bytes"))).alias("long_term_gibs"),
-        round2(
-            F.when(physical & (F.col("table_type") == "BASE TABLE"), cost["P"] + cost["Q"]).otherwise(cost["L"])
-        ).alias("est_monthly_cost_usd"),
+        monthly_cost(config).alias("est_monthly_cost_usd"),
         F.coalesce(F.col("total_partitions") > F.lit(config.partition_warning_threshold), F.lit(False))
         .alias("partition_limit_warning"),
         round2(saving).alias("est_total_cost_diff_physical_pricing"),
@@ -145,10 +156,7 @@ def storage_report(table_storage: DataFrame, dataset_options: DataFrame, jobs: D
         F.concat(base, F.lit("?project="), p, F.lit("&ws=!1m2!1s"), p, F.lit("!2s"), d).alias("dataset_link"),
         days_since_update.alias("days_since_last_update"),
         whole_days_until(F.col("creation_time"), as_of).alias("age_days"),
-        (
-            (gib(F.col("total_logical_bytes")) >= F.lit(config.partitioning_min_logical_gib))
-            & (F.col("total_partitions") < F.lit(1))
-        ).alias("partitioning_recommended"),
+        partitioning_recommended(config).alias("partitioning_recommended"),
         "last_referenced_at",
         days_since_read.alias("days_since_last_referenced"),
         F.col("job_count").cast("bigint").alias("job_count"),
