@@ -255,6 +255,24 @@ def test_model_probabilities_are_normalised_and_beat_frequencies(spark):
     assert len(got) == len(set(rows + ODD))
     held_out = [r for r in got if r["doc_id"] and 200 <= r["doc_id"] < 300]
     assert sum(r["score"] for r in held_out) > sum(r["base_score"] for r in held_out)
+    # How the texts are split over files changes nothing.
+    spread = documents.repartition(7)
+    again = log_bilinear.text_probabilities(spread, spread.where("doc_id < 200 or doc_id > 9000")).collect()
+    scores = [sorted(((str(r["doc_id"]), r["text_key"], round(r["score"], 6)) for r in rows)) for rows in (got, again)]
+    assert scores[0] == scores[1]
+
+
+def test_words_of_one_ending_share_its_probability(spark, monkeypatch):
+    import numpy as np
+    import pyarrow as pa
+
+    monkeypatch.setattr(log_bilinear, "CLASSES", log_bilinear._OWN + 1)  # a single word with a class of its own
+    training = _documents(spark, [(1, "aaa aaa aaa xing xing ying")])
+    counts = log_bilinear._shared_counts(log_bilinear._token_counts(training))
+    token, ending, _ = log_bilinear._tokens(pa.array(["aaa xing ying zing"]))
+    classes, n = log_bilinear._looked_up(counts, token, ending)
+    assert classes[0] == log_bilinear._OWN and len(set(classes[1:4].tolist())) == 1 and n.tolist() == [3, 2, 1, 0, 1]
+    assert np.isclose((n[1:4] + 0.5).sum() / 10 ** counts.log_sizes[classes[1]], 1)
 
 
 def test_empty_tables_give_no_rows(spark):
