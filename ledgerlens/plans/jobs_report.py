@@ -7,8 +7,8 @@ distinct jobs ran exactly the same text.
 
 Plan shape: the recurrence count is an aggregate on the SHA-256 of the query
 text over a narrow scan, joined back with a NULL-safe equi-join, so long texts
-are no shuffle keys and jobs without text form one group.  Hot texts (scheduled queries, the NULL group) are split by AQE's skew-join
-handling rather than held in one window partition.
+are no shuffle keys and jobs without text form one group.  Hot texts (scheduled queries, the NULL group) get their
+counts by a broadcast join, so their jobs spread over all tasks.
 """
 
 from __future__ import annotations
@@ -29,6 +29,9 @@ JOBS_REPORT_COLUMNS = [
     "duration_seconds", "recurrence_count", "job_link", "query_hash",
 ]
 
+# A text that more job rows than this share is hot; there is at most one such text per as many rows.
+HOT_TEXT_ROWS = 10_000
+
 
 def text_key() -> F.Column:
     """SHA-256 of a job's query text, which stands for the long text in shuffles; NULL for NULL."""
@@ -36,8 +39,25 @@ def text_key() -> F.Column:
 
 
 def query_recurrence_counts(jobs: DataFrame) -> DataFrame:
-    """Distinct job ids per ``text_key`` (SHA-256 of the query text); NULL texts form one group."""
-    return jobs.groupBy(text_key().alias("text_key")).agg(F.count_distinct("job_id").alias("recurrence_count"))
+    """Distinct job ids and rows (``n_rows``) per ``text_key`` (SHA-256 of the query text); NULL texts form one group."""
+    return jobs.groupBy(text_key().alias("text_key")).agg(
+        F.count_distinct("job_id").alias("recurrence_count"), F.count(F.lit(1)).alias("n_rows"))
+
+
+def with_recurrence(jobs: DataFrame, hot_rows: int = HOT_TEXT_ROWS) -> DataFrame:
+    """Adds ``recurrence_count``, the number of distinct jobs with the row's query text."""
+    counts = query_recurrence_counts(jobs)
+    hot = counts.where((F.col("n_rows") > hot_rows) | F.col("text_key").isNull()).select(
+        F.col("text_key").alias("_hot_key"), F.col("recurrence_count").alias("_hot_count"))
+    others = counts.where((F.col("n_rows") <= hot_rows) & F.col("text_key").isNotNull()).select(
+        F.col("text_key").alias("_other_key"), F.col("recurrence_count").alias("_other_count"))
+    keyed = jobs.withColumn("_key", text_key())
+    keyed = keyed.join(F.broadcast(hot), F.col("_key").eqNullSafe(F.col("_hot_key")), "left")
+    # Rows that have their count match nothing here; their keys only spread them.
+    spread = F.when(F.col("_hot_count").isNull(), F.col("_key")).otherwise(F.xxhash64("job_id", "creation_time").cast("string"))
+    return keyed.withColumn("_key", spread).join(others, F.col("_key") == F.col("_other_key"), "left").withColumn(
+        "recurrence_count", F.coalesce("_hot_count", "_other_count")).drop(
+        "_key", "_hot_key", "_hot_count", "_other_key", "_other_count")
 
 
 def job_link(config: ReportConfig) -> F.Column:
@@ -51,10 +71,7 @@ def job_link(config: ReportConfig) -> F.Column:
 def jobs_report(jobs: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """The per-job report over a job log DataFrame."""
     kept = scoped_jobs(jobs, config)
-    counts = query_recurrence_counts(kept).withColumnRenamed("text_key", "_recurring_key")
-    keyed = kept.withColumn("_key", text_key())
-    joined = keyed.join(counts, keyed["_key"].eqNullSafe(counts["_recurring_key"]), "left")
-    return joined.select(
+    return with_recurrence(kept).select(
         "project_id",
         "user_email",
         F.split_part(F.col("user_email"), F.lit("@"), F.lit(1)).alias("user_name"),

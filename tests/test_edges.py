@@ -16,6 +16,7 @@ from ledgerlens.config import ReportConfig
 from ledgerlens.operators.graph import page_rank
 from ledgerlens.operators.rows import distinct_rows
 from ledgerlens.plans.job_activity import user_sessions
+from ledgerlens.plans.jobs_report import with_recurrence
 from ledgerlens.plans.recommendations import recommendations_report
 from ledgerlens.plans.table_activity import run_unread_tables
 from ledgerlens.sources.ingest import publish_version
@@ -81,3 +82,11 @@ def test_rank_that_does_not_converge_is_an_error(spark):
     edges = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "a"), ("a", "c")], "src string, dst string")
     with pytest.raises(RuntimeError, match="after 1 rounds"):
         page_rank(edges, max_rounds=1)
+
+
+def test_recurrence_counts_distinct_jobs_of_hot_rare_and_missing_texts(spark):
+    rows = [("a", "hot"), ("b", "hot"), ("b", "hot"), ("c", "rare"), ("d", None), ("e", None)]
+    jobs = spark.createDataFrame(rows, "job_id string, query string").withColumn("creation_time", F.lit(T0))
+    got = with_recurrence(jobs, hot_rows=2).select("job_id", "query", "recurrence_count").collect()
+    assert sorted(map(tuple, got), key=str) == sorted(
+        [(job, text, 1 if text == "rare" else 2) for job, text in rows], key=str)
