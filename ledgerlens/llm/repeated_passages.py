@@ -176,14 +176,33 @@ def _near_classes(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     ).where("home_a <> home_b").where(100 * common >= SIMILARITY_PERCENT * (F.size("members_a") + F.size("members_b") - common)).select("a", "b")
 
 
+def _split_buckets(located: DataFrame, sets: DataFrame) -> DataFrame:
+    """The members of buckets of more than BLOCK, in smaller buckets that near pairs still share.
+
+    Two sets that reach the threshold have so many shingles in common that, in any
+    order, one is among the first of both.  With shingles that many members have
+    put last, members that only quote the same phrase don't meet.
+    """
+    large = located.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > BLOCK).select("bucket")
+    members = saved(located.join(large, "bucket").join(sets.select("paragraph", "members"), "paragraph").select(
+        "bucket", "paragraph", "component", F.size("members").alias("size"), F.explode("members").alias("shingle")))
+    frequent = members.groupBy("bucket", "shingle").agg((F.count("*") > BLOCK).alias("frequent")).where("frequent")
+    ordered = members.join(frequent, ["bucket", "shingle"], "left").groupBy("bucket", "paragraph", "component", "size").agg(
+        F.sort_array(F.collect_list(F.struct(F.coalesce("frequent", F.lit(False)).alias("frequent"), "shingle"))).alias("order"))
+    first = F.slice("order", 1, F.col("size") - F.ceil(F.col("size") * SIMILARITY_PERCENT / 100).cast("int") + 1)
+    split = ordered.select("bucket", "paragraph", "component", F.explode(first["shingle"]).alias("shingle")).select(
+        F.xxhash64("bucket", "shingle").alias("bucket"), "paragraph", "component")
+    return located.join(large, "bucket", "left_anti").union(split)
+
+
 def _remaining_classes(candidates: DataFrame, components: DataFrame, sets: DataFrame) -> DataFrame:
     """Every near pair (a, b) of one bucket that its centre has not brought together.
 
-    Small buckets share tiles; a large one is cut into blocks, and each two
-    blocks make a tile.  No pair but a link ever becomes a row.
+    Large buckets are split by shingle first.  Small buckets share tiles; one that
+    is still large is cut into blocks, and each two blocks make a tile.  No pair but a link ever becomes a row.
     """
-    located = candidates.join(components, candidates["a"] == components["node"], "left").select(
-        "bucket", F.col("a").alias("paragraph"), F.coalesce("component", "a").alias("component"))
+    located = saved(_split_buckets(candidates.join(components, candidates["a"] == components["node"], "left").select(
+        "bucket", F.col("a").alias("paragraph"), F.coalesce("component", "a").alias("component")), sets))
     spread = saved(located.groupBy("bucket").agg(
         F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size")
     ).where("low <> high").select("bucket", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"), "size"))

@@ -111,6 +111,18 @@ def test_near_copied_passages_meet_in_crowded_buckets(spark):
     assert [(r["doc_id"], r["kept_doc_id"]) for r in found] == [(1001, 1000)]
 
 
+def test_a_phrase_alone_brings_no_large_bucket_together(spark):
+    """Classes that share 9 of 16 shingles part; near ones among them still share a bucket."""
+    sets = [(i, list(range(9)) + [1000 + 7 * i + j for j in range(7)]) for i in range(600)]
+    sets += [(600, sets[5][1][:-1] + [-1])]
+    members = spark.createDataFrame(sets, "paragraph long, members array<long>")
+    located = members.selectExpr("1L as bucket", "paragraph", "paragraph as component")
+    buckets = {}
+    for row in repeated_passages._split_buckets(located, members).collect():
+        buckets.setdefault(row["bucket"], set()).add(row["paragraph"])
+    assert {frozenset(b) for b in buckets.values() if len(b) > 1} == {frozenset({5, 600})}
+
+
 def test_shared_runs_have_a_common_paragraph_after_a_repeated_phrase():
     import numpy as np
     import pyarrow as pa
