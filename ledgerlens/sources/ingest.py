@@ -103,17 +103,17 @@ def ingest_job_log(spark: SparkSession, incoming: str, paths: IngestPaths,
     rules = job_log_rules(config)
 
     def load(batch: DataFrame, batch_id: int) -> None:
+        # Not persisted: an export file's rows take many times its size in memory, and reading it again is cheap.
         checked = batch.withColumns({
             FAILED_RULE: first_failed_rule(rules),
             ROW_FINGERPRINT: row_fingerprint(batch),
-        }).persist()
+        })
         valid = checked.where(F.col(FAILED_RULE).isNull()).drop(FAILED_RULE).withColumn(
             "creation_date", creation_date(F.col("creation_time"))
         )
         _append_new(valid, paths.table, ["region", "creation_date"])
         invalid = checked.where(F.col(FAILED_RULE).isNotNull())
         _append_new(invalid, paths.quarantine, [FAILED_RULE])
-        checked.unpersist()
 
     query = (
         spark.readStream.schema(schema_of("jobs")).parquet(incoming)

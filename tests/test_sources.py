@@ -53,6 +53,15 @@ def test_job_log_ingest_quarantines_and_is_idempotent(spark, sf001, scratch):
     assert read_job_table(spark, paths.table).count() == first.distinct().count()
 
 
+def test_job_log_ingest_keeps_no_batch_in_memory(spark, sf001, scratch, monkeypatch):
+    kept = []
+    monkeypatch.setattr(type(spark.range(0)), "persist", lambda rows, *level: kept.append(rows) or rows)
+    incoming = _fresh(scratch, "incoming")
+    read_jobs(spark, sf001).limit(20).write.parquet(f"{incoming}/part.parquet")
+    ingest_job_log(spark, f"{incoming}/*", IngestPaths.under(_fresh(scratch, "ingest")))
+    assert not kept
+
+
 def test_job_log_ingest_fails_on_missing_columns(spark, sf001, scratch):
     incoming = _fresh(scratch, "incoming")
     read_jobs(spark, sf001).drop("labels").limit(5).write.parquet(f"{incoming}/part.parquet")
