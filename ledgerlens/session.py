@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,6 +54,34 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+# Pieces that a large write's shuffles are cut into before Spark joins small ones again.
+SHUFFLE_PIECES = 1000
+_PIECES = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_TASK_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+
+
+@contextmanager
+def fine_shuffles(spark: SparkSession, task_bytes: str | None = None) -> Iterator[None]:
+    """Within it, shuffles start from many pieces, so that a task's share doesn't grow with the input.
+
+    Adaptive execution joins small pieces but never splits even ones, and
+    the session's number of partitions may fit small inputs only.  Pieces
+    are joined up to ``task_bytes``, by default the session's own target.
+    """
+    before = {name: spark.conf.get(name, None) for name in (_PIECES, _TASK_BYTES)}
+    spark.conf.set(_PIECES, max(SHUFFLE_PIECES, int(before[_PIECES] or spark.conf.get("spark.sql.shuffle.partitions"))))
+    if task_bytes:
+        spark.conf.set(_TASK_BYTES, task_bytes)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/{purpose}/{uuid.uuid4().hex}"

@@ -23,7 +23,7 @@ from ledgerlens.plans.quota_report import quota_report
 from ledgerlens.plans.recommendations import recommendations_report
 from ledgerlens.plans.storage_report import storage_report
 from ledgerlens.plans.storage_summaries import organization_dataset_options, organization_projects
-from ledgerlens.session import checkpointed, prepare
+from ledgerlens.session import checkpointed, fine_shuffles, prepare
 from ledgerlens.sources.ingest import publish_partitioned, publish_version
 from ledgerlens.sources.tables import (
     in_region,
@@ -54,7 +54,8 @@ def publish_report(df: DataFrame, namespace: str, name: str) -> int:
     never in the way.
     """
     folder = f"{_namespace_folder(df.sparkSession, namespace)}/{name}/{uuid.uuid4().hex}"
-    return publish_version(df, f"{namespace}.{name}", folder).count()
+    with fine_shuffles(df.sparkSession):
+        return publish_version(df, f"{namespace}.{name}", folder).count()
 
 
 def _namespace_folder(spark: SparkSession, namespace: str) -> str:

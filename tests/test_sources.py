@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.config import ReportConfig
 from ledgerlens.sources.ingest import IngestPaths, ingest_job_log, ingest_storage_snapshot, read_job_table
-from ledgerlens.sources.publish import install_reports
+from ledgerlens.sources.publish import install_reports, publish_report
 from ledgerlens.sources.tables import read_jobs, read_recommendations, read_table_storage
 from ledgerlens.sources.upsert import (
     latest_job_state,
@@ -29,6 +29,23 @@ def _as_set(df):
     return {tuple(r) for r in df.collect()}
 
 
+def test_publishing_splits_large_shuffles(spark):
+    """A session with one shuffle partition still writes a large report with several tasks."""
+    settings = {"spark.sql.shuffle.partitions": "1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256k",
+                "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    rows = spark.range(200_000).groupBy("id").agg(F.max(F.sha2(F.col("id").cast("string"), 256)).alias("text"))
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        assert publish_report(rows, "split_test", "large") == 200_000
+        assert len(spark.table("split_test.large").inputFiles()) > 4
+        assert {name: spark.conf.get(name) for name in settings} == settings
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_job_log_ingest_quarantines_and_is_idempotent(spark, sf001, scratch):
     incoming = _fresh(scratch, "incoming")
     jobs = read_jobs(spark, sf001)
