@@ -17,11 +17,14 @@ from ledgerlens.operators.quantiles import lower_median
 from ledgerlens.plans.lineage import lineage_graph
 from ledgerlens.plans.runners import over_job_log
 from ledgerlens.plans.storage_report import live_tables
-from ledgerlens.session import checkpointed, prepare
+from ledgerlens.saved_tables import only_result, saved
+from ledgerlens.session import checkpointed, fine_shuffles, prepare
 from ledgerlens.sources.tables import in_scope, read_jobs, read_table_storage, scoped_jobs
 
 TABLE_KEY = ["project_id", "dataset_id", "table_id"]
 HOUR_MICROS = 3.6e9
+# Shuffled bytes of write times per task; they take many times that in memory.
+WRITE_TIMES_PER_TASK = "8m"
 
 
 def broken_tables(jobs: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -55,16 +58,26 @@ def overdue_table_updates(table_storage: DataFrame, jobs: DataFrame, config: Rep
 
     Write times are put in order within a day first; days are then joined by
     their first and last time, so a busy table is sorted day by day.
+
+    All steps group by table.  In one plan they would share their tasks, each
+    with its own sort in memory, so their results are saved one by one.
     """
+    with fine_shuffles(jobs.sparkSession, WRITE_TIMES_PER_TASK):
+        return _overdue_table_updates(table_storage, jobs, config, least_writes, factor)
+
+
+@only_result
+def _overdue_table_updates(table_storage: DataFrame, jobs: DataFrame, config: ReportConfig,
+                           least_writes: int, factor: float) -> DataFrame:
     as_of = ts_literal(config.as_of)
     live = live_tables(table_storage).select("project_id", F.col("table_schema").alias("dataset_id"), F.col("table_name").alias("table_id"))
-    times = table_writes(scoped_jobs(jobs, config)).where(F.col("end_time") <= as_of).select(
+    times = saved(table_writes(scoped_jobs(jobs, config)).where(F.col("end_time") <= as_of).select(
         *[F.col(f"destination_table.{c}").alias(c) for c in TABLE_KEY], F.unix_micros("end_time").alias("at"), F.to_date("end_time").alias("day"),
-    ).distinct().join(live.distinct(), TABLE_KEY, "left_semi")
+    ).distinct().join(live.distinct(), TABLE_KEY, "left_semi"))
     in_day = Window.partitionBy(*TABLE_KEY, "day").orderBy("at")
-    times = times.withColumn("gap", F.col("at") - F.lag("at").over(in_day))
+    times = saved(times.withColumn("gap", F.col("at") - F.lag("at").over(in_day)))
     days = times.groupBy(*TABLE_KEY, "day").agg(F.min("at").alias("first"), F.max("at").alias("last"), F.count(F.lit(1)).alias("n"))
-    days = days.withColumn("gap", F.col("first") - F.lag("last").over(Window.partitionBy(*TABLE_KEY).orderBy("day")))
+    days = saved(days.withColumn("gap", F.col("first") - F.lag("last").over(Window.partitionBy(*TABLE_KEY).orderBy("day"))))
     gaps = times.select(*TABLE_KEY, "gap").union(days.select(*TABLE_KEY, "gap")).where(F.col("gap").isNotNull())
     tables = days.groupBy(*TABLE_KEY).agg(F.sum("n").alias("write_times"), F.max("last").alias("last")).where(
         F.col("write_times") >= least_writes)

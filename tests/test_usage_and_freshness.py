@@ -95,6 +95,15 @@ def test_overdue_updates_count_distinct_times(spark):
     assert found(3 * HOUR + MICRO) == [("a", 5, 1.0, pytest.approx(3.0))]
 
 
+def test_overdue_updates_leave_no_sorts_to_one_plan(spark, capsys):
+    """Each step is saved, so no task of the result holds the sorts of all steps at once."""
+    storage = _rows(spark, "table_storage", [{"project_id": "p", "table_schema": "d", "table_name": "a", "region": "us", "deleted": False}])
+    jobs = _jobs(spark, [{"destination_table": _table("a"), "end_time": T0, "job_type": "LOAD"}])
+    overdue_table_updates(storage, jobs).explain()
+    plan = capsys.readouterr().out
+    assert "FileScan" in plan and "Sort" not in plan and "Window" not in plan
+
+
 def test_slot_time_is_conserved_and_neighbours_do_not_overlap(spark):
     runs = [(T0, T0 + 2.5 * HOUR, 9_000_000), (T0 + 2.5 * HOUR, T0 + 3 * HOUR, 9_000_000), (T0, T0, 5), (T0, T0 + HOUR, 0)]
     jobs = _jobs(spark, [{"start_time": s, "end_time": e} for s, e, _ in runs] + [{"job_id": "j0", "start_time": T0, "end_time": T0 + HOUR}])
