@@ -195,11 +195,31 @@ def _split_buckets(located: DataFrame, sets: DataFrame) -> DataFrame:
     return located.join(large, "bucket", "left_anti").union(split)
 
 
+def _joining_pairs(a: np.ndarray, b: np.ndarray) -> pd.DataFrame:
+    """As few of the pairs (a, b) as connect all that the pairs connect."""
+    parent: dict[int, int] = {}
+
+    def root(node: int) -> int:
+        while (above := parent.setdefault(node, node)) != node:
+            parent[node] = node = parent[above]
+        return node
+
+    kept = []
+    for pair in np.unique(np.stack([a, b], axis=1), axis=0).tolist():
+        first, second = map(root, pair)
+        if first != second:
+            parent[first] = second
+            kept.append(pair)
+    return pd.DataFrame(np.array(kept, dtype=np.int64).reshape(-1, 2), columns=["a", "b"])
+
+
 def _remaining_classes(candidates: DataFrame, components: DataFrame, sets: DataFrame) -> DataFrame:
-    """Every near pair (a, b) of one bucket that its centre has not brought together.
+    """Pairs (a, b) of components that near pairs of one bucket connect, where its centre has not.
+
+    All members are compared; of the links found in one tile, those that connect nothing new are left out.
 
     Large buckets are split by shingle first.  Small buckets share tiles; one that
-    is still large is cut into blocks, and each two blocks make a tile.  No pair but a link ever becomes a row.
+    is still large is cut into blocks, and each two blocks make a tile.
     """
     located = saved(_split_buckets(candidates.join(components, candidates["a"] == components["node"], "left").select(
         "bucket", F.col("a").alias("paragraph"), F.coalesce("component", "a").alias("component")), sets))
@@ -221,7 +241,7 @@ def _remaining_classes(candidates: DataFrame, components: DataFrame, sets: DataF
         for column, same in (("component", False), ("home", False), ("bucket", True)):
             linked &= (left[column].to_numpy()[:, None] == right[column].to_numpy()) == same
         a, b = np.nonzero(linked)
-        return pd.DataFrame({"a": left["paragraph"].to_numpy()[a], "b": right["paragraph"].to_numpy()[b]})
+        return _joining_pairs(left["component"].to_numpy()[a], right["component"].to_numpy()[b])
 
     return tiled.groupBy("tile", F.col("blocks") == 1, F.least("block", "other"), F.greatest("block", "other")).applyInPandas(
         compare, "a long, b long")

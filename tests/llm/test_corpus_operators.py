@@ -83,6 +83,19 @@ def test_leftover_links_come_from_full_sets(spark):
     assert near_duplicates.common_members(left, right).tolist() == want
 
 
+def test_links_of_a_large_group_are_as_few_as_its_members():
+    import numpy as np
+
+    a, b = np.triu_indices(200, 1)
+    found = repeated_passages._joining_pairs(np.append(a, [300, 301]), np.append(b, [301, 300]))
+    assert len(found) == 200
+    reached = {0}
+    for _ in range(200):
+        reached |= {x for pair in found.itertuples(index=False) for x in pair if reached & set(pair)}
+    assert reached == set(range(200))
+    assert repeated_passages._joining_pairs(a[:0], b[:0]).empty
+
+
 def test_repeated_passages_are_cut_and_clean_text_is_left(spark):
     rng = random.Random(6)
     passages = [_text(rng, 51) for _ in range(40)]
